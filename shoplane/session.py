@@ -1,12 +1,14 @@
 """Spark session settings and the shared working folder.
 
 Jobs that cut lineage or write intermediate tables do so under the folder
-the cluster names in ``spark.checkpoint.dir``; nothing is written to a
-machine-local temporary folder.
+the cluster names in ``spark.checkpoint.dir``.  Only a local-mode session
+without that setting gets a fresh folder on the local disk, which there is
+the whole cluster's disk.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
+    if not found and spark.sparkContext.master.startswith("local"):
+        # In local mode the driver's disk is the whole cluster's disk.
+        found = tempfile.mkdtemp(prefix="shoplane-")
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return str(found).rstrip("/")
