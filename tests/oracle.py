@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -34,8 +35,10 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -52,8 +55,6 @@ def _norm_value(v):
         return {k: _norm_value(x) for k, x in v.items()}
     if hasattr(v, "asDict"):
         return {k: _norm_value(x) for k, x in v.asDict().items()}
-    if pd.isna(v) if not isinstance(v, (list, dict)) else False:
-        return None
     return v
 
 
