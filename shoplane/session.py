@@ -23,12 +23,17 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_spark(master: str = "local[*]", app: str = "shoplane", **conf: str) -> SparkSession:
-    """A session with the recommended settings plus any overrides."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_spark(master: str = "local[*]", app: str = "shoplane", driver_memory: str = "8g", **conf: str) -> SparkSession:
+    """A session with the recommended settings plus any overrides.
+
+    ``driver_memory`` matters in local mode, where the driver's JVM is the
+    whole cluster; it only takes effect when this call starts the JVM.
+    """
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
