@@ -138,3 +138,56 @@ def _adoption_model(train: DataFrame):
     rf = RandomForestClassifier(featuresCol="vec", labelCol="label", weightCol="w", seed=clf.SEED, numTrees=200,
                                 maxDepth=6, maxBins=128, featureSubsetStrategy="sqrt")
     return rf.fit(data)
+
+
+COMPANY_TEST_FRACTION = 0.25
+RULE_DEPTH = 3
+
+
+def company_size_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced three-class depth-4 tree for company size, with readable rules to depth 3.
+
+    Rows: one per tree node down to depth 3, in pre-order, with the path
+    condition that reaches it and its majority class; test accuracy (3
+    places) and the sorted class list repeat on every row.
+    """
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    from shoplane.session import fresh_dir
+
+    data = features.company_size_features(survey(spark, root))
+    names = list(data.select("feature_names").first()["feature_names"])
+    classes = sorted(r["label"] for r in data.select("label").distinct().collect())
+    index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
+    indexed = data.withColumn("y", index[F.col("label")])
+    split = features.train_test_split(indexed, "brand_id", F.col("label"), COMPANY_TEST_FRACTION)
+    train = clf.balanced_weights(split.where(~F.col("is_test")), "y")
+    vec = F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))
+    tree = DecisionTreeClassifier(featuresCol="vec", labelCol="y", weightCol="w", maxDepth=4, maxBins=128,
+                                  seed=clf.SEED).fit(train.withColumn("vec", array_to_vector(vec)))
+    test = tree.transform(split.where(F.col("is_test")).withColumn("vec", array_to_vector(vec)))
+    accuracy = test.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
+    path = fresh_dir(spark, "company-size-tree")
+    tree.write().save(path)
+    nodes = {r["id"]: r for r in spark.read.parquet(f"{path}/data").collect()}
+    rows = []
+
+    def walk(nid: int, depth: int, cond: str) -> None:
+        nd = nodes[nid]
+        label = classes[int(nd["prediction"])]
+        rows.append((len(rows) + 1, depth, cond or "(all)", label))
+        if depth >= RULE_DEPTH or nd["leftChild"] < 0:
+            return
+        feat = names[nd["split"]["featureIndex"]]
+        thr = nd["split"]["leftCategoriesOrThreshold"][0]
+        prefix = f"{cond} AND " if cond else ""
+        walk(nd["leftChild"], depth + 1, f"{prefix}{feat} <= {thr:.4g}")
+        walk(nd["rightChild"], depth + 1, f"{prefix}{feat} > {thr:.4g}")
+
+    walk(0, 0, "")
+    out = spark.createDataFrame(rows, "rule_order int, depth int, rule string, predicted_class string")
+    return out.select(
+        "*", F.lit(round(float(accuracy), 3) if accuracy is not None else None).cast("double").alias("accuracy"),
+        F.array(*[F.lit(c) for c in classes]).alias("classes"),
+    )
