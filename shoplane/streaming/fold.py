@@ -1,0 +1,169 @@
+"""Sequential session fold used by the streaming jobs.
+
+Streaming jobs keep a fixed-size state row per session and apply each
+micro-batch's accepted events to it.  The fold runs in a grouped pandas
+function: one group is one session's new events plus its previous state
+row, so its cost follows the micro-batch, not the session's history.
+
+The rules are those of the batch session fold.  To stay exact when a
+delivery arrives late, every "latest value" keeps the ``seq`` it was taken
+at and is only replaced by a later ``seq``; first and last events,
+the last purchase and the last event of each checkout stage are kept the
+same way; counters do not depend on order.  A bitmap of applied ``seq``
+numbers drops resent events.  Only the running scroll value depends on
+arrival order, so it matches the batch fold when a session's events
+arrive in ``seq`` order.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+
+from shoplane.functions.vocab import SCORING_TRIGGER_TYPES
+
+STATE_SCHEMA = (
+    "brand_id string, session_id string, "
+    "device_type string, device_seq bigint, traffic_source string, traffic_seq bigint, "
+    "return_customer boolean, return_seq bigint, product_category string, category_seq bigint, "
+    "cart_value double, cart_seq bigint, items_in_cart bigint, items_seq bigint, "
+    "order_value double, order_seq bigint, first_ts timestamp, first_seq bigint, "
+    "last_seen timestamp, last_seq bigint, purchase_seq bigint, rank1_seq bigint, rank2_seq bigint, "
+    "rank3_seq bigint, purchases bigint, time_ms bigint, pages_viewed bigint, exit_intent_count bigint, "
+    "payment_attempts bigint, added_to_cart boolean, scroll_a double, seen binary"
+)
+STATE_FIELDS = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
+SNAPSHOT_SCHEMA = STATE_SCHEMA + ", event_id string, seq bigint, event_type string"
+
+_RANK = {"add_to_cart": 1, "checkout_start": 2, "checkout_step": 2, "payment_attempt": 3}
+_LATEST = [
+    ("device_type", "device_type", "device_seq", False),
+    ("traffic_source", "traffic_source", "traffic_seq", True),
+    ("return_customer", "return_customer", "return_seq", False),
+    ("product_category", "product_category", "category_seq", True),
+    ("cart_value", "cart_value", "cart_seq", False),
+    ("cart_items", "items_in_cart", "items_seq", False),
+]
+
+
+def _present(v) -> bool:
+    return v is not None and v is not pd.NaT and not (isinstance(v, float) and math.isnan(v))
+
+
+def _empty_state(brand: str, session: str) -> dict:
+    st = {k: None for k in STATE_FIELDS}
+    st.update(brand_id=brand, session_id=session, purchases=0, time_ms=0, pages_viewed=0, exit_intent_count=0,
+              payment_attempts=0, added_to_cart=False, scroll_a=0.0, seen=b"")
+    return st
+
+
+def _newer(seq: int, held) -> bool:
+    return held is None or seq > held
+
+
+def _seen(st: dict, seq: int) -> bool:
+    bits = st["seen"] or b""
+    i = seq // 8
+    return i < len(bits) and bool(bits[i] >> (seq % 8) & 1)
+
+
+def _mark(st: dict, seq: int) -> None:
+    bits = bytearray(st["seen"] or b"")
+    i = seq // 8
+    if i >= len(bits):
+        bits.extend(b"\x00" * (i + 1 - len(bits)))
+    bits[i] |= 1 << (seq % 8)
+    st["seen"] = bytes(bits)
+
+
+def apply_event(st: dict, ev: dict) -> bool:
+    """Apply one event; False when its ``seq`` was applied before (a resent event)."""
+    seq = int(ev["seq"])
+    if _seen(st, seq):
+        return False
+    _mark(st, seq)
+    et = ev["event_type"]
+    s = ev.get("scroll_depth")
+    if _present(s):
+        n = max(st["pages_viewed"], 1)
+        st["scroll_a"] = (st["scroll_a"] * (n - 1) + float(s)) / n
+    if et == "page_view":
+        st["pages_viewed"] += 1
+    elif et == "exit_intent":
+        st["exit_intent_count"] += 1
+    elif et == "payment_attempt":
+        st["payment_attempts"] += 1
+    if et == "add_to_cart":
+        st["added_to_cart"] = True
+    if et == "purchase":
+        st["purchases"] += 1
+        if _newer(seq, st["purchase_seq"]):
+            st["purchase_seq"] = seq
+        if _present(ev.get("order_value")) and _newer(seq, st["order_seq"]):
+            st["order_value"], st["order_seq"] = float(ev["order_value"]), seq
+    rank = _RANK.get(et, 0)
+    if rank and _newer(seq, st[f"rank{rank}_seq"]):
+        st[f"rank{rank}_seq"] = seq
+    if _present(ev.get("time_on_page")):
+        st["time_ms"] += int(ev["time_on_page"])
+    for src, dst, at, non_empty in _LATEST:
+        v = ev.get(src)
+        if dst == "device_type" or (_present(v) and not (non_empty and v == "")):
+            if _newer(seq, st[at]):
+                st[dst], st[at] = (v if _present(v) else None), seq
+    if st["first_seq"] is None or seq < st["first_seq"]:
+        st["first_ts"], st["first_seq"] = ev["timestamp"], seq
+    if _newer(seq, st["last_seq"]):
+        st["last_seen"], st["last_seq"] = ev["timestamp"], seq
+    return True
+
+
+def stage_rank(st: dict) -> int:
+    """Highest checkout stage reached after the last purchase (0 when none)."""
+    after = st["purchase_seq"] if st["purchase_seq"] is not None else -1
+    return max((r for r in (1, 2, 3) if st[f"rank{r}_seq"] is not None and st[f"rank{r}_seq"] > after), default=0)
+
+
+def _ordered(events: pd.DataFrame) -> pd.DataFrame:
+    events = events.sort_values(["received_at"], kind="stable").drop_duplicates("event_id", keep="first")
+    return events.sort_values(["seq", "received_at", "event_id"], kind="stable")
+
+
+def _start(prev: pd.DataFrame, brand: str, session: str) -> dict:
+    if prev.empty:
+        return _empty_state(brand, session)
+    row = prev.iloc[0].to_dict()
+    st = {k: (row.get(k) if _present(row.get(k)) else None) for k in STATE_FIELDS}
+    for k in ("purchases", "time_ms", "pages_viewed", "exit_intent_count", "payment_attempts"):
+        st[k] = int(st[k] or 0)
+    st["scroll_a"] = float(st["scroll_a"] or 0.0)
+    st["added_to_cart"] = bool(st["added_to_cart"])
+    st["seen"] = bytes(st["seen"] or b"")
+    return st
+
+
+def fold_states(events: pd.DataFrame, prev: pd.DataFrame) -> pd.DataFrame:
+    """New state row of one session after its micro-batch events (cogroup function)."""
+    if events.empty:
+        return pd.DataFrame(columns=STATE_FIELDS)
+    st = _start(prev, events["brand_id"].iat[0], events["session_id"].iat[0])
+    changed = False
+    for ev in _ordered(events).to_dict("records"):
+        changed |= apply_event(st, ev)
+    if not changed:
+        return pd.DataFrame(columns=STATE_FIELDS)
+    return pd.DataFrame([st], columns=STATE_FIELDS)
+
+
+def fold_snapshots(events: pd.DataFrame, prev: pd.DataFrame) -> pd.DataFrame:
+    """State as of each applied scoring-trigger event of one session (cogroup function)."""
+    cols = STATE_FIELDS + ["event_id", "seq", "event_type"]
+    if events.empty:
+        return pd.DataFrame(columns=cols)
+    st = _start(prev, events["brand_id"].iat[0], events["session_id"].iat[0])
+    out = []
+    for ev in _ordered(events).to_dict("records"):
+        if apply_event(st, ev) and ev["event_type"] in SCORING_TRIGGER_TYPES:
+            out.append({**st, "event_id": ev["event_id"], "seq": ev["seq"], "event_type": ev["event_type"]})
+    return pd.DataFrame(out, columns=cols)
