@@ -27,6 +27,10 @@ RULES = [
     "scroll_depth_out_of_range",
 ]
 
+# Among copies of one event id, the one kept: earliest received, then a fixed
+# order over the remaining fields so conflicting copies resolve the same way.
+COPY_ORDER = ["received_at", "batch_id", "seq", "session_id", "event_type", "timestamp", "time_on_page", "page_url"]
+
 REASON_INVALID = "invalid event"
 REASON_MIXED = "mixed sessions"
 
@@ -125,12 +129,12 @@ def validate_batches(raw: DataFrame) -> DataFrame:
 
 
 def accepted_events(raw: DataFrame) -> DataFrame:
-    """Rows of accepted batches, one per event_id (earliest received copy).
+    """Rows of accepted batches, one per event_id (the earliest received copy).
 
     Batch acceptance is a window over ``batch_id`` (one shuffle, no join
-    back).  The result is hash-partitioned by (brand_id, session_id) so the
-    session fold that follows reuses that partitioning, and the event-id
-    de-duplication runs inside it without another shuffle.
+    back); de-duplication is a window over ``event_id``, because copies of
+    one event may sit in different batches or even carry another session.
+    The session fold that follows shuffles once more, by session.
     """
     checked = with_errors(raw)
     per_batch = Window.partitionBy("batch_id")
@@ -139,8 +143,5 @@ def accepted_events(raw: DataFrame) -> DataFrame:
         & (F.min("session_id").over(per_batch) == F.max("session_id").over(per_batch))
     )
     kept = checked.withColumn("batch_ok", batch_ok).where("batch_ok").drop("batch_ok", "errors", "accepted")
-    kept = kept.repartition("brand_id", "session_id")
-    first_copy = Window.partitionBy("brand_id", "session_id", "event_id").orderBy(
-        F.col("received_at").asc_nulls_last(), F.col("batch_id")
-    )
+    first_copy = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_last() for c in COPY_ORDER])
     return kept.withColumn("_copy", F.row_number().over(first_copy)).where("_copy = 1").drop("_copy")

@@ -10,7 +10,7 @@ from shoplane.functions.vocab import SCORING_TRIGGER_TYPES
 from shoplane.operators import reports, sessions, validation
 from shoplane.sources import read_table
 from shoplane.sources.sinks import append_event_log as append_event_log_sink
-from shoplane.sources.sinks import write_table
+from shoplane.sources.sinks import EVENT_LOG_COLUMNS, write_table
 from shoplane.session import fresh_dir
 
 
@@ -126,4 +126,4 @@ def append_event_log(spark: SparkSession, root: str) -> DataFrame:
     """Append accepted events to a date-partitioned log and return the log."""
     path = fresh_dir(spark, "event_log")
     append_event_log_sink(accepted(spark, root), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*EVENT_LOG_COLUMNS)

@@ -83,7 +83,9 @@ SELECT * FROM (
     SELECT batch_id FROM (SELECT batch_id, session_id, ({_VALID_EVENT}) AS ok FROM shop_events)
     GROUP BY batch_id HAVING bool_and(ok) AND count(DISTINCT session_id) = 1)
 )
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at, batch_id) = 1
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at NULLS LAST, batch_id NULLS LAST,
+  seq NULLS LAST, session_id NULLS LAST, event_type NULLS LAST, "timestamp" NULLS LAST, time_on_page NULLS LAST,
+  page_url NULLS LAST) = 1
 """
 
 BUILD_SESSIONS_SQL = f"""

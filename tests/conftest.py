@@ -18,6 +18,11 @@ def data_root(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def odd_root() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_spark("local[4]", app="shoplane-tests", **{"spark.sql.shuffle.partitions": "8"})
