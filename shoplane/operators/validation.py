@@ -128,20 +128,28 @@ def validate_batches(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejected_batches(checked: DataFrame) -> DataFrame:
+    """Batch ids with an invalid row or more than one session (one small grouped aggregate)."""
+    summary = checked.groupBy("batch_id").agg(
+        F.bool_and("accepted").alias("_ok"),
+        F.min("session_id").alias("_lo"),
+        F.max("session_id").alias("_hi"),
+    )
+    return summary.where(~F.col("_ok") | (F.col("_lo") != F.col("_hi"))).select("batch_id")
+
+
 def accepted_events(raw: DataFrame) -> DataFrame:
     """Rows of accepted batches, one per event_id (the earliest received copy).
 
-    Batch acceptance is a window over ``batch_id`` (one shuffle, no join
-    back); de-duplication is a window over ``event_id``, because copies of
-    one event may sit in different batches or even carry another session.
-    The session fold that follows shuffles once more, by session.
+    Batch acceptance is a grouped aggregate (partial aggregation, one row
+    per batch) whose rejected ids are anti-joined back; rejected batches are
+    rare, so adaptive execution broadcasts them when their measured size
+    allows and keeps a shuffle join otherwise, and the events themselves are
+    not shuffled for it.  De-duplication is a window over ``event_id`` with a
+    map-side top-1 (``WindowGroupLimit``), because copies of one event may
+    sit in different batches or even carry another session.
     """
     checked = with_errors(raw)
-    per_batch = Window.partitionBy("batch_id")
-    batch_ok = (
-        F.bool_and("accepted").over(per_batch)
-        & (F.min("session_id").over(per_batch) == F.max("session_id").over(per_batch))
-    )
-    kept = checked.withColumn("batch_ok", batch_ok).where("batch_ok").drop("batch_ok", "errors", "accepted")
+    kept = checked.join(rejected_batches(checked), "batch_id", "left_anti").drop("errors", "accepted")
     first_copy = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_last() for c in COPY_ORDER])
     return kept.withColumn("_copy", F.row_number().over(first_copy)).where("_copy = 1").drop("_copy")

@@ -23,3 +23,8 @@ def ingest_event_batches(spark: SparkSession, root: str) -> DataFrame:
     append_new(accepted, f"{out}/events", ["request_id", "position"])
     append_new(ingest.quarantined_requests(parsed), f"{out}/quarantine", ["request_id"])
     return spark.read.parquet(f"{out}/events").select(*ingest.OUTPUT_COLUMNS)
+
+
+def request_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected requests of the event endpoint with the first reason that rejects each."""
+    return ingest.quarantined_requests(ingest.parse_requests(read_table(spark, root, "ingest_requests")))
