@@ -29,7 +29,11 @@ RULES = [
 
 # Among copies of one event id, the one kept: earliest received, then a fixed
 # order over the remaining fields so conflicting copies resolve the same way.
-COPY_ORDER = ["received_at", "batch_id", "seq", "session_id", "event_type", "timestamp", "time_on_page", "page_url"]
+COPY_ORDER = [
+    "received_at", "batch_id", "seq", "session_id", "event_type", "timestamp", "time_on_page", "page_url",
+    "scroll_depth", "cart_value", "cart_items", "order_value", "device_type", "traffic_source", "product_category",
+    "return_customer", "discount_code", "brand_id",
+]
 
 REASON_INVALID = "invalid event"
 REASON_MIXED = "mixed sessions"

@@ -9,6 +9,9 @@ from shoplane.functions import rnd
 from shoplane.operators import classification as clf
 from shoplane.operators import features, metrics, neighbors
 from shoplane.plans.history import customers, survey
+from shoplane.plans.regression import top_model_features
+from shoplane.session import fresh_dir
+from shoplane.sources.sinks import write_table
 
 TEST_FRACTION = 0.2
 ADOPTION_TEST_FRACTION = 0.25
@@ -94,7 +97,12 @@ def classification_suite(spark: SparkSession, root: str, task: str = "conversion
         data, key = conversion_data(spark, root), "Customer_ID"
     else:
         data, key = adoption_data(spark, root), "brand_id"
-    preds = clf.fold_predictions(data, key, clf.MODELS, pos_weight=clf.positive_weight(data))
+    names = list(data.select("feature_names").first()["feature_names"])
+    preds, weights = clf.fold_predictions(data, key, clf.MODELS, pos_weight=clf.positive_weight(data), names=names)
+    report = fresh_dir(spark, f"{task}-suite")
+    write_table(metrics.confusion_matrix(preds, 0.5, group=["model"]), f"{report}/confusion")
+    imp = spark.createDataFrame(weights, "model string, feature string, weight double")
+    write_table(top_model_features(imp, 10), f"{report}/importances")
     return clf.suite_metrics(preds)
 
 
@@ -117,6 +125,10 @@ def adoption_forest(spark: SparkSession, root: str) -> DataFrame:
     data = adoption_data(spark, root)
     train = data.where(~F.col("is_test"))
     model = _adoption_model(train)
+    names = list(data.select("feature_names").first()["feature_names"])
+    imp = spark.createDataFrame(clf.importances(model, names, "adoption_forest"),
+                                "model string, feature string, weight double")
+    write_table(top_model_features(imp, 8), fresh_dir(spark, "adoption-forest-importances"))
     test_preds = clf.predict_proba(model, data.where(F.col("is_test")))
     accuracy = metrics.binary_metrics(test_preds, [0.5]).select("accuracy").scalar()
     auc = metrics.roc_auc(test_preds).select("auc").scalar()
@@ -154,8 +166,6 @@ def company_size_tree(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.functions import array_to_vector
 
-    from shoplane.session import fresh_dir
-
     data = features.company_size_features(survey(spark, root))
     names = list(data.select("feature_names").first()["feature_names"])
     classes = sorted(r["label"] for r in data.select("label").distinct().collect())

@@ -85,7 +85,9 @@ SELECT * FROM (
 )
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at NULLS LAST, batch_id NULLS LAST,
   seq NULLS LAST, session_id NULLS LAST, event_type NULLS LAST, "timestamp" NULLS LAST, time_on_page NULLS LAST,
-  page_url NULLS LAST) = 1
+  page_url NULLS LAST, scroll_depth NULLS LAST, cart_value NULLS LAST, cart_items NULLS LAST, order_value NULLS LAST,
+  device_type NULLS LAST, traffic_source NULLS LAST, product_category NULLS LAST, return_customer NULLS LAST,
+  discount_code NULLS LAST, brand_id NULLS LAST) = 1
 """
 
 BUILD_SESSIONS_SQL = f"""
@@ -192,3 +194,56 @@ SELECT event_id, batch_id, seq, brand_id, session_id, event_type, "timestamp" AS
        time_on_page, return_customer, order_value, product_category, discount_code
 FROM ({ACCEPTED_EVENTS_SQL})
 """
+
+SESSION_SNAPSHOTS_SQL = f"""
+WITH acc AS ({ACCEPTED_EVENTS_SQL}),
+o AS (
+  SELECT *,
+    coalesce(sum(CASE WHEN event_type = 'page_view' THEN 1 ELSE 0 END)
+             OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pv_before,
+    sum(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END)
+             OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS purchases_upto
+  FROM acc
+  WINDOW w AS (PARTITION BY brand_id, session_id ORDER BY seq, received_at, event_id)
+),
+r AS (
+  SELECT *,
+    list(CASE WHEN scroll_depth IS NOT NULL THEN {{'s': scroll_depth, 'n': greatest(pv_before, 1)}} END)
+      OVER (PARTITION BY brand_id, session_id ORDER BY seq, received_at, event_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS samples,
+    max(CASE WHEN event_type = 'add_to_cart' THEN 1 WHEN event_type IN ('checkout_start', 'checkout_step') THEN 2
+             WHEN event_type = 'payment_attempt' THEN 3 ELSE 0 END)
+      OVER (PARTITION BY brand_id, session_id, purchases_upto ORDER BY seq, received_at, event_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stage_rank
+  FROM o
+)
+SELECT event_id, seq, brand_id, session_id, device_type,
+  coalesce(last_value(nullif(traffic_source, '') IGNORE NULLS) OVER w, 'direct') AS traffic_source,
+  CASE WHEN hour(timezone('UTC', first_value("timestamp") OVER w)) >= 5
+        AND hour(timezone('UTC', first_value("timestamp") OVER w)) < 12 THEN 'morning'
+       WHEN hour(timezone('UTC', first_value("timestamp") OVER w)) >= 12
+        AND hour(timezone('UTC', first_value("timestamp") OVER w)) < 17 THEN 'afternoon'
+       WHEN hour(timezone('UTC', first_value("timestamp") OVER w)) >= 17
+        AND hour(timezone('UTC', first_value("timestamp") OVER w)) < 21 THEN 'evening'
+       ELSE 'night' END AS time_of_day,
+  coalesce(last_value(return_customer IGNORE NULLS) OVER w, false) AS return_customer,
+  last_value(nullif(product_category, '') IGNORE NULLS) OVER w AS product_category,
+  coalesce(sum(time_on_page) OVER w, 0) / 60000.0 AS time_on_site,
+  sum(CASE WHEN event_type = 'page_view' THEN 1 ELSE 0 END) OVER w AS pages_viewed,
+  coalesce(last_value(cart_value IGNORE NULLS) OVER w, 0.0) AS cart_value,
+  coalesce(last_value(cart_items IGNORE NULLS) OVER w, 0) AS items_in_cart,
+  list_reduce(list_filter(samples, lambda x: x IS NOT NULL),
+              lambda acc, x: (acc * (x.n - 1) + x.s) / x.n, 0.0::DOUBLE) AS scroll_depth_avg,
+  sum(CASE WHEN event_type = 'exit_intent' THEN 1 ELSE 0 END) OVER w AS exit_intent_count,
+  sum(CASE WHEN event_type = 'payment_attempt' THEN 1 ELSE 0 END) OVER w AS payment_attempts,
+  bool_or(event_type = 'add_to_cart') OVER w AS added_to_cart,
+  purchases_upto > 0 AS converted,
+  last_value(CASE WHEN event_type = 'purchase' THEN order_value END IGNORE NULLS) OVER w AS order_value,
+  CASE stage_rank WHEN 1 THEN 'Cart' WHEN 2 THEN 'Checkout' WHEN 3 THEN 'Payment Gateway'
+       ELSE CASE WHEN purchases_upto > 0 THEN 'None' ELSE 'Product Page' END END AS abandonment_point,
+  first_value("timestamp") OVER w AS first_seen,
+  "timestamp" AS last_seen
+FROM r
+WINDOW w AS (PARTITION BY brand_id, session_id ORDER BY seq, received_at, event_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

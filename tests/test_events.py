@@ -21,6 +21,7 @@ ORACLES = [
     ("build_sessions", events.session_table, events_sql.BUILD_SESSIONS_SQL),
     ("funnel_from_events", events.funnel_from_events, events_sql.FUNNEL_FROM_EVENTS_SQL),
     ("append_event_log", events.append_event_log, events_sql.APPEND_EVENT_LOG_SQL),
+    ("session_snapshots", events.session_snapshots, events_sql.SESSION_SNAPSHOTS_SQL),
 ]
 
 
@@ -35,6 +36,7 @@ def test_odd_tables_match(spark):
     root = odd_root()
     assert_matches(events.session_table(spark, root), root, events_sql.BUILD_SESSIONS_SQL)
     assert_matches(events.validate_batches(spark, root), root, events_sql.VALIDATE_BATCHES_SQL)
+    assert_matches(events.session_snapshots(spark, root), root, events_sql.SESSION_SNAPSHOTS_SQL)
 
 
 T0 = dt.datetime(2026, 1, 1, 10, 0, 0)
