@@ -178,3 +178,16 @@ SELECT brand_id, session_id,
   CASE WHEN se > 0 THEN (e - me) / se ELSE 0.0 END AS z_engagement_score
 FROM b, s
 """
+
+_BUSIEST = "(SELECT brand_id FROM session_state GROUP BY brand_id ORDER BY count(*) DESC, brand_id LIMIT 1)"
+
+RESEED_SESSIONS_SQL = f"""
+WITH run AS (SELECT max(last_seen) AS r FROM session_state)
+SELECT * FROM session_state WHERE NOT (brand_id = {_BUSIEST} AND is_seed)
+UNION ALL
+SELECT n.session_id, {_BUSIEST} AS brand_id, n.device_type, n.traffic_source, n.time_of_day, n.return_customer,
+  n.product_category, n.time_on_site, n.pages_viewed, n.cart_value, n.items_in_cart, n.scroll_depth_avg,
+  n.exit_intent_count, n.payment_attempts, n.discount_used, n.added_to_cart, n.converted, n.order_value,
+  n.abandonment_point, run.r AS first_seen, run.r AS last_seen, true AS is_seed
+FROM ({NORMALIZE_HISTORY_SQL}) n, run
+"""

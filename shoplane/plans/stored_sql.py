@@ -195,3 +195,18 @@ SELECT score_id, brand_id, session_id, reason LIKE 'Eligible%' AS issued, reason
        THEN least(10.0 + CASE WHEN return_customer THEN 5.0 ELSE 0.0 END, mx) END AS pct
 FROM r
 """
+
+_BUSIEST = "(SELECT brand_id FROM session_state GROUP BY brand_id ORDER BY count(*) DESC, brand_id LIMIT 1)"
+
+TENANT_SCAN_SQL = f"SELECT * FROM session_state WHERE brand_id = {_BUSIEST}"
+
+SESSION_PAGE_SQL = f"""
+WITH l AS ({LATEST_SCORE_SQL}),
+s AS (
+  SELECT s.session_id, s.last_seen, l.score, l.segment, l.created_at AS scored_at,
+    row_number() OVER (ORDER BY s.last_seen DESC NULLS LAST, s.session_id) AS position,
+    count(*) OVER () AS total
+  FROM session_state s LEFT JOIN l ON l.brand_id = s.brand_id AND l.session_id = s.session_id
+  WHERE s.brand_id = {_BUSIEST})
+SELECT session_id, position, last_seen, score, segment, scored_at, total FROM s WHERE position <= 100
+"""
