@@ -90,85 +90,95 @@ def knn_probability(queries: DataFrame, refs: DataFrame, k: int = 15, block_rows
     return best.groupBy("qid").agg((F.sum("label") / F.lit(float(k))).alias("probability"))
 
 
-def cluster_distance_sums(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per point and cluster: the sum of distances from the point to that cluster's members and their count.
-
-    points: (pid string, cluster int, x array<double>).  Returns
-    (pid, own int, cluster int, dist_sum double, n bigint); a point's distance to
-    itself is included in its own cluster's sum (it is 0) and in the count.
+def _sums_frame(pids, owns, labs, clusters, sums, counts) -> pd.DataFrame:
+    return pd.DataFrame({"pid": pids, "lab": labs, "own": owns, "cluster": clusters, "dist_sum": sums, "n": counts})
+
+
+def _labelled_sums(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+    """Per left point, labelling and right cluster: distance sum and member count (vectorised)."""
+    if lpdf.empty or rpdf.empty:
+        return _sums_frame([], [], [], [], [], [])
+    rx = _matrix(rpdf["x"])
+    rl = np.array([np.asarray(v, dtype=np.int64) for v in rpdf["labels"]])
+    ql = np.array([np.asarray(v, dtype=np.int64) for v in lpdf["labels"]])
+    qx = _matrix(lpdf["x"])
+    pids = lpdf["pid"].to_numpy()
+    d = np.concatenate([_distances(qx[s:s + _CHUNK], rx) for s in range(0, len(qx), _CHUNK)])
+    parts = []
+    for j in range(rl.shape[1]):
+        clusters = np.unique(rl[:, j])
+        onehot = (rl[:, j][:, None] == clusters[None, :]).astype(float)
+        sums = d @ onehot
+        counts = onehot.sum(axis=0).astype(np.int64)
+        n, k = sums.shape
+        parts.append(_sums_frame(np.repeat(pids, k), np.repeat(ql[:, j], k), np.full(n * k, j),
+                                 np.tile(clusters, n), sums.reshape(-1), np.tile(counts, n)))
+    return pd.concat(parts, ignore_index=True)
+
+
+_SUMS_SCHEMA = "pid string, lab int, own int, cluster int, dist_sum double, n bigint"
+
+
+def labelled_distance_sums(points: DataFrame, anchors: DataFrame | None = None,
+                           block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per point, labelling and cluster: summed distance to that cluster's members and their count.
+
+    points: (pid string, labels array<int>, x array<double>): one label per
+    labelling, so several clusterings of the same points share every
+    distance computed.  ``anchors`` (same columns) restricts the left side.
+    A point's distance to itself is counted in its own cluster (it is 0).
     """
-    def sums(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"pid": [], "own": [], "cluster": [], "dist_sum": [], "n": []})
-        rx = _matrix(rpdf["x"])
-        rc = rpdf["cluster"].to_numpy()
-        labels = np.unique(rc)
-        qx = _matrix(lpdf["x"])
-        rows = []
-        for s in range(0, len(qx), _CHUNK):
-            d = _distances(qx[s:s + _CHUNK], rx)
-            for c in labels:
-                mask = rc == c
-                part = d[:, mask].sum(axis=1)
-                for i in range(d.shape[0]):
-                    rows.append((lpdf["pid"].iat[s + i], int(lpdf["cluster"].iat[s + i]), int(c), float(part[i]),
-                                 int(mask.sum())))
-        return pd.DataFrame(rows, columns=["pid", "own", "cluster", "dist_sum", "n"])
-
-    sel = points.select("pid", "cluster", "x")
-    grouped = _block_pairs(sel, sel.withColumnRenamed("pid", "rid"), "pid", "rid", block_rows)
-    part = grouped.applyInPandas(sums, "pid string, own int, cluster int, dist_sum double, n bigint")
-    return part.groupBy("pid", "own", "cluster").agg(F.sum("dist_sum").alias("dist_sum"), F.sum("n").alias("n"))
+    right = points.select(F.col("pid").alias("rid"), "labels", "x")
+    left = (anchors if anchors is not None else points).select("pid", "labels", "x")
+    grouped = _block_pairs(left, right, "pid", "rid", block_rows)
+    part = grouped.applyInPandas(_labelled_sums, _SUMS_SCHEMA)
+    return part.groupBy("lab", "pid", "own", "cluster").agg(
+        F.sum("dist_sum").alias("dist_sum"), F.sum("n").alias("n")
+    )
 
 
 def silhouette_from_sums(sums: DataFrame) -> DataFrame:
-    """Mean silhouette from per-point cluster distance sums; null with fewer than two clusters."""
+    """Mean silhouette per labelling from distance sums; null with fewer than two clusters."""
     own = sums.where(F.col("own") == F.col("cluster")).select(
-        "pid", F.col("n").alias("_own_n"),
+        "lab", "pid", F.col("n").alias("_own_n"),
         F.when(F.col("n") > 1, F.col("dist_sum") / (F.col("n") - 1)).alias("a"),
     )
-    other = sums.where(F.col("own") != F.col("cluster")).groupBy("pid").agg(
+    other = sums.where(F.col("own") != F.col("cluster")).groupBy("lab", "pid").agg(
         F.min(F.col("dist_sum") / F.col("n")).alias("b")
     )
-    per = own.join(other, "pid", "left")
+    per = own.join(other, ["lab", "pid"], "left")
     s = (
         F.when((F.col("_own_n") <= 1) | F.col("b").isNull(), F.lit(0.0))
         .when((F.col("a") == 0) & (F.col("b") == 0), F.lit(0.0))
         .otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b")))
     )
-    n_clusters = sums.agg(F.count_distinct("cluster")).scalar()
-    return per.agg(F.when(n_clusters >= 2, F.avg(s)).alias("silhouette"), F.count(F.lit(1)).alias("anchors"))
+    clusters = sums.groupBy("lab").agg(F.count_distinct("cluster").alias("_k"))
+    return per.groupBy("lab").agg(F.avg(s).alias("_s"), F.count(F.lit(1)).alias("anchors")).join(
+        clusters, "lab"
+    ).select("lab", F.when(F.col("_k") >= 2, F.col("_s")).alias("silhouette"), "anchors")
+
+
+def _one_labelling(points: DataFrame) -> DataFrame:
+    return points.select("pid", F.array(F.col("cluster").cast("int")).alias("labels"), "x")
 
 
 def silhouette(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Exact mean silhouette on plain Euclidean distance."""
-    return silhouette_from_sums(cluster_distance_sums(points, block_rows)).select("silhouette")
+    """Exact mean silhouette on plain Euclidean distance of (pid, cluster, x) points."""
+    sums = labelled_distance_sums(_one_labelling(points), block_rows=block_rows)
+    return silhouette_from_sums(sums).select("silhouette")
+
+
+def silhouettes(points: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Exact mean silhouette of every labelling of (pid, labels array<int>, x) points: (lab, silhouette)."""
+    return silhouette_from_sums(labelled_distance_sums(points, block_rows=block_rows)).select("lab", "silhouette")
 
 
 def silhouette_sampled(points: DataFrame, rate: float, seed: int = 42, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Mean silhouette over hash-sampled anchor points (distances to all points)."""
     anchor = (hash_int(F.concat(F.lit(f"{seed}:"), F.col("pid"))).cast("double") / F.lit(4294967296.0)) < F.lit(rate)
-    anchors = points.where(anchor).select("pid", "cluster", "x")
-
-    def sums(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"pid": [], "own": [], "cluster": [], "dist_sum": [], "n": []})
-        rx = _matrix(rpdf["x"])
-        rc = rpdf["cluster"].to_numpy()
-        qx = _matrix(lpdf["x"])
-        rows = []
-        d = np.concatenate([_distances(qx[s:s + _CHUNK], rx) for s in range(0, len(qx), _CHUNK)])
-        for c in np.unique(rc):
-            mask = rc == c
-            part = d[:, mask].sum(axis=1)
-            for i in range(d.shape[0]):
-                rows.append((lpdf["pid"].iat[i], int(lpdf["cluster"].iat[i]), int(c), float(part[i]), int(mask.sum())))
-        return pd.DataFrame(rows, columns=["pid", "own", "cluster", "dist_sum", "n"])
-
-    grouped = _block_pairs(anchors, points.select(F.col("pid").alias("rid"), "cluster", "x"), "pid", "rid", block_rows)
-    part = grouped.applyInPandas(sums, "pid string, own int, cluster int, dist_sum double, n bigint")
-    summed = part.groupBy("pid", "own", "cluster").agg(F.sum("dist_sum").alias("dist_sum"), F.sum("n").alias("n"))
-    return silhouette_from_sums(summed).select("silhouette", F.col("anchors").cast("bigint"))
+    labelled = _one_labelling(points)
+    sums = labelled_distance_sums(labelled, anchors=labelled.where(anchor), block_rows=block_rows)
+    return silhouette_from_sums(sums).select("silhouette", F.col("anchors").cast("bigint"))
 
 
 def knn_probability_lsh(queries: DataFrame, refs: DataFrame, k: int = 15, bucket_length: float = 2.0,
