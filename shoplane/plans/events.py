@@ -24,13 +24,23 @@ def accepted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw event with its accepted flag and the rules it breaks."""
+    """Every raw event with its accepted flag and the rules it breaks.
+
+    Accepted and quarantined rows (the latter with their errors) are also
+    written apart under the shared working folder.
+    """
+    ok, quarantined = validation.split_valid(_events(spark, root))
+    out = fresh_dir(spark, "event-validation")
+    write_table(ok, f"{out}/accepted")
+    write_table(quarantined, f"{out}/quarantined")
     return validation.validate_events(_events(spark, root))
 
 
 def validate_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Accept or reject each delivered batch as a whole."""
-    return validation.validate_batches(_events(spark, root))
+    """Accept or reject each delivered batch as a whole; rejected batches are kept aside with their reason."""
+    batches = validation.validate_batches(_events(spark, root))
+    write_table(batches.where(~F.col("accepted")), fresh_dir(spark, "rejected-batches"))
+    return batches
 
 
 def strip_url_query(spark: SparkSession, root: str) -> DataFrame:
@@ -63,12 +73,15 @@ def session_table(spark: SparkSession, root: str) -> DataFrame:
 def build_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Fold the accepted event log into the session table and write it.
 
-    The table is written under the shared working folder, keyed by tenant
-    and session, and the returned DataFrame reads the written copy, so
-    later jobs start from the table and not from the fold's lineage.
+    The table is written under the shared working folder, hash-partitioned
+    by tenant and session and sorted by them inside each file (so Parquet
+    statistics let a tenant scan skip row groups); the returned DataFrame
+    reads the written copy, so later jobs start from the table and not from
+    the fold's lineage.
     """
     path = fresh_dir(spark, "sessions")
-    write_table(session_table(spark, root), path, partition_by=None)
+    table = session_table(spark, root).sortWithinPartitions("brand_id", "session_id")
+    write_table(table, path, partition_by=None)
     return spark.read.parquet(path)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shoplane.functions import rnd
 from shoplane.operators import features, metrics, regression
 from shoplane.plans.history import survey
+from shoplane.session import fresh_dir
+from shoplane.sources.sinks import write_table
 
 TEST_FRACTION = 0.25
 ALPHA = 1.0
@@ -82,8 +84,10 @@ def regression_suite(spark: SparkSession, root: str) -> DataFrame:
     train, test, names = split_scaled(spark, root)
     m = regression.moments(train, len(names))
     parts = []
+    weights = []
     for model in ["ols", "ridge", "lasso", "elastic_net"]:
         w, b = fit(model, m)
+        weights += [(model, n, float(v)) for n, v in zip(names, w)]
         scored = metrics.regression_metrics(regression.predict(test, w, b))
         parts.append(
             scored.select(
@@ -97,6 +101,8 @@ def regression_suite(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    ranked = top_model_features(spark.createDataFrame(weights, "model string, feature string, weight double"), None)
+    write_table(ranked, fresh_dir(spark, "regression-suite-coefficients"))
     return out
 
 
@@ -143,6 +149,9 @@ def wtp_ridge(spark: SparkSession, root: str) -> DataFrame:
     quality = metrics.regression_metrics(regression.predict(test, w, b)).agg(
         F.struct(F.first("r2").alias("r2"), F.first("rmse_usd").alias("rmse"))
     ).scalar()
+    coefs = spark.createDataFrame([("wtp_ridge", n, float(v)) for n, v in zip(names, w)],
+                                  "model string, feature string, weight double")
+    write_table(top_model_features(coefs, 8), fresh_dir(spark, "wtp-ridge-coefficients"))
     data, _ = _wtp(spark, root)
     scored = regression.predict(data, w, b).withColumn("predicted_wtp", F.expm1("prediction"))
     mean_pred = scored.agg(F.avg("predicted_wtp")).scalar()
