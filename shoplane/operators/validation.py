@@ -155,5 +155,10 @@ def accepted_events(raw: DataFrame) -> DataFrame:
     """
     checked = with_errors(raw)
     kept = checked.join(rejected_batches(checked), "batch_id", "left_anti").drop("errors", "accepted")
-    first_copy = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_last() for c in COPY_ORDER])
-    return kept.withColumn("_copy", F.row_number().over(first_copy)).where("_copy = 1").drop("_copy")
+    return first_copies(kept)
+
+
+def first_copies(events: DataFrame) -> DataFrame:
+    """One row per event_id: the earliest received copy, ties resolved by ``COPY_ORDER``."""
+    order = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_last() for c in COPY_ORDER])
+    return events.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")

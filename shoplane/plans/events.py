@@ -58,11 +58,7 @@ def time_of_day(spark: SparkSession, root: str) -> DataFrame:
 def scoring_triggers(spark: SparkSession, root: str) -> DataFrame:
     """Events after which the live service scores and checks for a discount."""
     ev = _events(spark, root).where(F.col("event_type").isin(SCORING_TRIGGER_TYPES))
-    first = ev.groupBy("event_id").agg(
-        F.min_by(F.struct("brand_id", "session_id", "seq", "event_type"), "received_at").alias("r"),
-        F.min("received_at").alias("received_at"),
-    )
-    return first.select("event_id", "r.brand_id", "r.session_id", "r.seq", "r.event_type", "received_at")
+    return validation.first_copies(ev).select("event_id", "brand_id", "session_id", "seq", "event_type", "received_at")
 
 
 def session_table(spark: SparkSession, root: str) -> DataFrame:

@@ -67,13 +67,17 @@ FROM (SELECT event_id, hour(timezone('UTC', "timestamp")) AS h FROM shop_events
 GROUP BY event_id
 """
 
-SCORING_TRIGGERS_SQL = """
-SELECT event_id, arg_min(brand_id, received_at) AS brand_id, arg_min(session_id, received_at) AS session_id,
-       arg_min(seq, received_at) AS seq, arg_min(event_type, received_at) AS event_type,
-       min(received_at) AS received_at
+_COPY_ORDER = """received_at NULLS LAST, batch_id NULLS LAST,
+  seq NULLS LAST, session_id NULLS LAST, event_type NULLS LAST, "timestamp" NULLS LAST, time_on_page NULLS LAST,
+  page_url NULLS LAST, scroll_depth NULLS LAST, cart_value NULLS LAST, cart_items NULLS LAST, order_value NULLS LAST,
+  device_type NULLS LAST, traffic_source NULLS LAST, product_category NULLS LAST, return_customer NULLS LAST,
+  discount_code NULLS LAST, brand_id NULLS LAST"""
+
+SCORING_TRIGGERS_SQL = f"""
+SELECT event_id, brand_id, session_id, seq, event_type, received_at
 FROM shop_events
 WHERE event_type IN ('add_to_cart', 'remove_from_cart', 'checkout_start', 'checkout_step', 'payment_attempt', 'purchase')
-GROUP BY event_id
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_COPY_ORDER}) = 1
 """
 
 ACCEPTED_EVENTS_SQL = f"""
@@ -83,11 +87,7 @@ SELECT * FROM (
     SELECT batch_id FROM (SELECT batch_id, session_id, ({_VALID_EVENT}) AS ok FROM shop_events)
     GROUP BY batch_id HAVING bool_and(ok) AND count(DISTINCT session_id) = 1)
 )
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at NULLS LAST, batch_id NULLS LAST,
-  seq NULLS LAST, session_id NULLS LAST, event_type NULLS LAST, "timestamp" NULLS LAST, time_on_page NULLS LAST,
-  page_url NULLS LAST, scroll_depth NULLS LAST, cart_value NULLS LAST, cart_items NULLS LAST, order_value NULLS LAST,
-  device_type NULLS LAST, traffic_source NULLS LAST, product_category NULLS LAST, return_customer NULLS LAST,
-  discount_code NULLS LAST, brand_id NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_COPY_ORDER}) = 1
 """
 
 BUILD_SESSIONS_SQL = f"""
