@@ -71,9 +71,8 @@ def error_list(checks: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
-def with_errors(events: DataFrame) -> DataFrame:
-    """Add ``errors`` (array of broken rules) and ``accepted`` to raw events."""
-    checks = rule_checks(
+def _checks_of(events: DataFrame) -> list[tuple[str, Column]]:
+    return rule_checks(
         F.col("session_id"),
         F.col("event_type"),
         F.col("timestamp"),
@@ -85,9 +84,25 @@ def with_errors(events: DataFrame) -> DataFrame:
         F.col("order_value"),
         F.col("scroll_depth"),
     )
-    return events.withColumn("errors", error_list(checks)).withColumn(
-        "accepted", F.size("errors") == 0
-    )
+
+
+def passes(checks: list[tuple[str, Column]]) -> Column:
+    """True when no rule is broken: a plain boolean expression (stays in generated code)."""
+    ok = F.lit(True)
+    for _, broken in checks:
+        ok = ok & ~broken
+    return ok
+
+
+def with_errors(events: DataFrame) -> DataFrame:
+    """Add ``errors`` (array of broken rules) and ``accepted`` to raw events."""
+    checks = _checks_of(events)
+    return events.withColumn("errors", error_list(checks)).withColumn("accepted", passes(checks))
+
+
+def with_accepted(events: DataFrame) -> DataFrame:
+    """Add only the ``accepted`` flag (no error list), for the hot path."""
+    return events.withColumn("accepted", passes(_checks_of(events)))
 
 
 def validate_events(raw: DataFrame) -> DataFrame:
@@ -111,7 +126,7 @@ def validate_batches(raw: DataFrame) -> DataFrame:
     accepted), accepted_count (distinct event ids when accepted, else 0)
     and session_id (the single session when accepted).
     """
-    checked = with_errors(raw)
+    checked = with_accepted(raw)
     agg = checked.groupBy("batch_id").agg(
         F.min("brand_id").alias("brand_id"),
         F.bool_and("accepted").alias("all_valid"),
@@ -153,8 +168,8 @@ def accepted_events(raw: DataFrame) -> DataFrame:
     map-side top-1 (``WindowGroupLimit``), because copies of one event may
     sit in different batches or even carry another session.
     """
-    checked = with_errors(raw)
-    kept = checked.join(rejected_batches(checked), "batch_id", "left_anti").drop("errors", "accepted")
+    checked = with_accepted(raw)
+    kept = checked.join(rejected_batches(checked), "batch_id", "left_anti").drop("accepted")
     return first_copies(kept)
 
 
