@@ -165,3 +165,38 @@ def intent_segment(probabilities: DataFrame, prob_col: str = "probability") -> D
     """Add ``score`` = 100p rounded half-even to 1 place and its ``segment``."""
     score = rnd(F.col(prob_col) * 100.0, 1)
     return probabilities.withColumn("score", score).withColumn("segment", segment_of(F.col("score")))
+
+
+def abandonment_breakdown(sessions: DataFrame) -> DataFrame:
+    """Per tenant and abandonment point of non-converted sessions: sessions and share (percent, 1 place)."""
+    lost = sessions.where(~flag("converted"))
+    counts = lost.groupBy("brand_id", "abandonment_point").agg(F.count(F.lit(1)).alias("sessions"))
+    per_tenant = Window.partitionBy("brand_id")
+    return counts.select(
+        "brand_id",
+        "abandonment_point",
+        F.col("sessions").cast("bigint"),
+        pct(F.col("sessions"), F.sum("sessions").over(per_tenant)).alias("share_pct"),
+    )
+
+
+def segment_mix(scored_sessions: DataFrame) -> DataFrame:
+    """Per tenant and latest intent segment (``Unscored`` when none): sessions and conversion rate."""
+    seg = F.coalesce(F.col("segment"), F.lit("Unscored"))
+    agg = scored_sessions.groupBy("brand_id", seg.alias("segment")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(flag("converted")).alias("_conv")
+    )
+    return agg.select("brand_id", "segment", F.col("sessions").cast("bigint"),
+                      pct(F.col("_conv"), F.col("sessions")).alias("conversion_rate"))
+
+
+def daily_sessions(sessions: DataFrame) -> DataFrame:
+    """Per tenant and UTC day of first activity: sessions, cart adders, converters and revenue."""
+    from shoplane.functions import utc_date
+
+    return sessions.groupBy("brand_id", utc_date(F.col("first_seen")).alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        F.count_if(flag("added_to_cart")).cast("bigint").alias("cart_adders"),
+        F.count_if(flag("converted")).cast("bigint").alias("converters"),
+        F.coalesce(F.sum(F.when(flag("converted"), F.col("order_value"))), F.lit(0.0)).alias("revenue"),
+    )

@@ -167,3 +167,20 @@ def discount_replay(spark: SparkSession, root: str) -> DataFrame:
     return discounts.discount_replay(
         accepted(spark, root), requests, discounts.brand_policies(_t(spark, root, "brands"))
     )
+
+
+def abandonment_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Where non-converted stored sessions stopped, per tenant."""
+    return reports.abandonment_breakdown(_t(spark, root, "session_state"))
+
+
+def segment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sessions per tenant by latest intent segment, with each segment's conversion rate."""
+    sessions = _t(spark, root, "session_state")
+    latest = scores.latest_score(_t(spark, root, "intent_scores")).select("brand_id", "session_id", "segment")
+    return reports.segment_mix(sessions.join(latest, ["brand_id", "session_id"], "left"))
+
+
+def daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sessions per tenant and UTC day: volume, cart adders, converters and revenue."""
+    return reports.daily_sessions(_t(spark, root, "session_state"))

@@ -210,3 +210,24 @@ s AS (
   WHERE s.brand_id = {_BUSIEST})
 SELECT session_id, position, last_seen, score, segment, scored_at, total FROM s WHERE position <= 100
 """
+
+ABANDONMENT_BREAKDOWN_SQL = """
+SELECT brand_id, abandonment_point, count(*)::BIGINT AS sessions,
+  round_even(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY brand_id) * 10, 0) / 10 AS share_pct
+FROM session_state WHERE NOT coalesce(converted, false) GROUP BY brand_id, abandonment_point
+"""
+
+SEGMENT_MIX_SQL = f"""
+SELECT s.brand_id, coalesce(l.segment, 'Unscored') AS segment, count(*)::BIGINT AS sessions,
+  round_even(100.0 * count(*) FILTER (WHERE s.converted) / count(*) * 10, 0) / 10 AS conversion_rate
+FROM session_state s LEFT JOIN ({LATEST_SCORE_SQL}) l ON l.brand_id = s.brand_id AND l.session_id = s.session_id
+GROUP BY s.brand_id, coalesce(l.segment, 'Unscored')
+"""
+
+DAILY_SESSIONS_SQL = """
+SELECT brand_id, CAST(timezone('UTC', first_seen) AS DATE) AS day, count(*)::BIGINT AS sessions,
+  (count(*) FILTER (WHERE added_to_cart))::BIGINT AS cart_adders,
+  (count(*) FILTER (WHERE converted))::BIGINT AS converters,
+  coalesce(sum(order_value) FILTER (WHERE converted), 0.0) AS revenue
+FROM session_state GROUP BY brand_id, CAST(timezone('UTC', first_seen) AS DATE)
+"""
