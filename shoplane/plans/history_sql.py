@@ -191,3 +191,43 @@ SELECT n.session_id, {_BUSIEST} AS brand_id, n.device_type, n.traffic_source, n.
   n.abandonment_point, run.r AS first_seen, run.r AS last_seen, true AS is_seed
 FROM ({NORMALIZE_HISTORY_SQL}) n, run
 """
+
+
+def _intent_features_sql() -> str:
+    """The 34 intent features of every stored session, spelled out column by column."""
+    def norm(col: str) -> str:
+        return f"lower(regexp_replace(coalesce({col}, 'unknown'), '^\\s+|\\s+$', '', 'g'))"
+
+    exprs = {
+        "time_on_site": "coalesce(time_on_site, 0.0)",
+        "pages_viewed": "coalesce(pages_viewed, 0)::DOUBLE",
+        "items_in_cart": "coalesce(items_in_cart, 0)::DOUBLE",
+        "cart_value": "coalesce(cart_value, 0.0)",
+        "added_to_cart": "coalesce(added_to_cart::INTEGER, 0)::DOUBLE",
+        "return_customer": "coalesce(return_customer::INTEGER, 0)::DOUBLE",
+        "discount_used": "coalesce(discount_used::INTEGER, 0)::DOUBLE",
+        "scroll_depth_avg": "coalesce(scroll_depth_avg, 0.0)",
+        "exit_intent_count": "coalesce(exit_intent_count, 0)::DOUBLE",
+        "payment_attempts": "coalesce(payment_attempts, 0)::DOUBLE",
+        "engagement_score": "coalesce(time_on_site, 0.0) * coalesce(pages_viewed, 0)",
+        "avg_time_per_page": "coalesce(time_on_site, 0.0) / (coalesce(pages_viewed, 0) + 1)",
+    }
+    blocks = {
+        "device": ("device_type", ["desktop", "mobile", "tablet"], False),
+        "traffic": ("traffic_source", ["direct", "email", "organic", "paid search", "referral", "social media"], False),
+        "time": ("time_of_day", ["morning", "afternoon", "evening", "night"], False),
+        "category": ("product_category", ["apparel", "beauty", "books", "electronics", "grocery", "home & kitchen",
+                                          "sports", "toys", "unknown"], True),
+    }
+    for prefix, (col, vocab, unlisted_unknown) in blocks.items():
+        value = norm(col)
+        if unlisted_unknown:
+            listed = ", ".join(f"'{v}'" for v in vocab)
+            value = f"(CASE WHEN {value} IN ({listed}) THEN {value} ELSE 'unknown' END)"
+        for v in vocab:
+            exprs[f"{prefix}_{v}"] = f"CASE WHEN {value} = '{v}' THEN 1.0 ELSE 0.0 END"
+    ordered = sorted(exprs, key=lambda s: s.encode("utf-8"))
+    return "SELECT brand_id, session_id, [" + ", ".join(exprs[n] for n in ordered) + "] AS features FROM session_state"
+
+
+INTENT_FEATURES_SQL = _intent_features_sql()
