@@ -29,16 +29,16 @@ def validate_events(spark: SparkSession, root: str) -> DataFrame:
     Accepted and quarantined rows (the latter with their errors) are also
     written apart under the shared working folder.
     """
-    ok, quarantined = validation.split_valid(_events(spark, root))
+    checked = validation.with_errors(_events(spark, root)).persist()
     out = fresh_dir(spark, "event-validation")
-    write_table(ok, f"{out}/accepted")
-    write_table(quarantined, f"{out}/quarantined")
-    return validation.validate_events(_events(spark, root))
+    write_table(checked.where("accepted").drop("errors", "accepted"), f"{out}/accepted")
+    write_table(checked.where(~F.col("accepted")).drop("accepted"), f"{out}/quarantined")
+    return checked.select("event_id", "batch_id", "received_at", "accepted", "errors")
 
 
 def validate_batches(spark: SparkSession, root: str) -> DataFrame:
     """Accept or reject each delivered batch as a whole; rejected batches are kept aside with their reason."""
-    batches = validation.validate_batches(_events(spark, root))
+    batches = validation.validate_batches(_events(spark, root)).persist()
     write_table(batches.where(~F.col("accepted")), fresh_dir(spark, "rejected-batches"))
     return batches
 
