@@ -83,7 +83,7 @@ def build_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def session_latest_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Latest device, traffic, return flag, category, cart and order values per session."""
-    return session_table(spark, root).select(
+    return sessions.session_aggregates(accepted(spark, root)).select(
         "brand_id",
         "session_id",
         "device_type",
@@ -98,7 +98,7 @@ def session_latest_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 def session_counters(spark: SparkSession, root: str) -> DataFrame:
     """Page views, payments, exit intents, minutes on site and cart/conversion flags."""
-    return session_table(spark, root).select(
+    return sessions.session_aggregates(accepted(spark, root)).select(
         "brand_id",
         "session_id",
         "pages_viewed",
@@ -112,12 +112,13 @@ def session_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def session_scroll_depth(spark: SparkSession, root: str) -> DataFrame:
     """The running scroll-depth value of each session."""
-    return session_table(spark, root).select("brand_id", "session_id", "scroll_depth_avg")
+    return sessions.session_scroll(accepted(spark, root))
 
 
 def session_abandonment_stage(spark: SparkSession, root: str) -> DataFrame:
     """Furthest checkout stage since the last purchase, and the conversion flag."""
-    return session_table(spark, root).select("brand_id", "session_id", "abandonment_point", "converted")
+    return sessions.session_aggregates(accepted(spark, root)).select(
+        "brand_id", "session_id", "abandonment_point", "converted")
 
 
 def session_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +128,7 @@ def session_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_from_events(spark: SparkSession, root: str) -> DataFrame:
     """Validate the event log, fold sessions, report the five-stage funnel per tenant."""
-    built = session_table(spark, root)
+    built = sessions.session_aggregates(accepted(spark, root))
     return reports.conversion_funnel(built, read_table(spark, root, "brands"))
 
 

@@ -153,6 +153,15 @@ def test_funnel_drop_off_example(spark):
     assert [out[("EMPTY", i)] for i in range(1, 6)] == [0.0] * 5
 
 
+def test_aggregates_equal_the_ordered_fold(spark, root):
+    raw = spark.read.schema(SCHEMAS["shop_events"]).parquet(f"{root}/shop_events.parquet")
+    acc = validation.accepted_events(raw)
+    cols = [c for c in sessions.SESSION_COLUMNS if c != "scroll_depth_avg"]
+    a = sessions.session_aggregates(acc).select(*cols)
+    b = sessions.session_rollup(acc).select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_result_ignores_partitioning(spark, root):
     raw = spark.read.schema(SCHEMAS["shop_events"]).parquet(f"{root}/shop_events.parquet")
     a = sessions.session_rollup(validation.accepted_events(raw.repartition(1)))
