@@ -2,8 +2,9 @@
 
 Per-page-load "first signal" values use a grouped ``min_by`` (partial
 aggregation, so a page load with very many samples is reduced map-side).
-Ordered state (running scroll, cart lines, returning flag) uses windows
-over one hash partitioning by visitor or page load.
+Cart lines and the returning flag are grouped maxima and minima of the
+action key joined back on keys; only the running scroll of a page load
+uses an ordered window.
 """
 
 from __future__ import annotations
@@ -87,32 +88,45 @@ def _action_key() -> Column:
 
 def cart_lines(actions: DataFrame) -> DataFrame:
     """Current (brand, visitor, product) quantities: adds accumulate, a removal deletes the
-    line, a purchase empties the cart.  One shuffle on the visitor key."""
+    line, a purchase empties the cart.
+
+    The last purchase of each visitor and the last removal of each line are
+    grouped maxima of the action key; adds after both are then summed.  All
+    steps aggregate map-side, and the joins back are on keys, so adaptive
+    execution can split a very busy visitor across tasks.
+    """
     valid = actions.where(F.col("action").isin(VALID_ACTIONS))
-    visitor = Window.partitionBy("brand_id", "visitor_id")
-    line = Window.partitionBy("brand_id", "visitor_id", "product_id")
     key = _action_key()
-    marked = valid.select(
-        "*",
-        F.max(F.when(F.col("action") == "purchase", key)).over(visitor).alias("_last_purchase"),
-        F.max(F.when(F.col("action") == "remove", key)).over(line).alias("_last_remove"),
+    purchases = valid.where(F.col("action") == "purchase").groupBy("brand_id", "visitor_id").agg(
+        F.max(key).alias("_last_purchase")
+    )
+    removals = valid.where((F.col("action") == "remove") & F.col("product_id").isNotNull()).groupBy(
+        "brand_id", "visitor_id", "product_id"
+    ).agg(F.max(key).alias("_last_remove"))
+    adds = valid.where((F.col("action") == "add") & F.col("product_id").isNotNull()).withColumn("_key", key)
+    marked = adds.join(purchases, ["brand_id", "visitor_id"], "left").join(
+        removals, ["brand_id", "visitor_id", "product_id"], "left"
     )
-    after_reset = F.coalesce(key > F.col("_last_purchase"), F.lit(True)) & F.coalesce(
-        key > F.col("_last_remove"), F.lit(True)
+    after_reset = F.coalesce(F.col("_key") > F.col("_last_purchase"), F.lit(True)) & F.coalesce(
+        F.col("_key") > F.col("_last_remove"), F.lit(True)
     )
-    adds = marked.where((F.col("action") == "add") & F.col("product_id").isNotNull() & after_reset)
-    return adds.groupBy("brand_id", "visitor_id", "product_id").agg(
+    return marked.where(after_reset).groupBy("brand_id", "visitor_id", "product_id").agg(
         F.sum(F.coalesce(F.col("qty"), F.lit(0))).cast("bigint").alias("qty")
     )
 
 
 def returning_customer_flag(actions: DataFrame) -> DataFrame:
-    """True from the visitor's first purchase on, that purchase included."""
-    w = Window.partitionBy("brand_id", "visitor_id").orderBy("seq", "action_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    """True from the visitor's first purchase on, that purchase included.
+
+    The first purchase key per visitor is a grouped minimum joined back on
+    the visitor key (no per-visitor sort).
+    """
+    key = _action_key()
+    first = actions.where(F.col("action") == "purchase").groupBy("brand_id", "visitor_id").agg(
+        F.min(key).alias("_first_purchase")
     )
-    purchased = F.max((F.col("action") == "purchase").cast("int")).over(w)
-    return actions.select("action_id", (F.coalesce(purchased, F.lit(0)) == 1).alias("returning"))
+    j = actions.withColumn("_key", key).join(first, ["brand_id", "visitor_id"], "left")
+    return j.select("action_id", F.coalesce(F.col("_key") >= F.col("_first_purchase"), F.lit(False)).alias("returning"))
 
 
 def cart_totals(lines: DataFrame, catalog: DataFrame) -> DataFrame:
