@@ -200,3 +200,16 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
         F.count_if(flag("converted")).cast("bigint").alias("converters"),
         F.coalesce(F.sum(F.when(flag("converted"), F.col("order_value"))), F.lit(0.0)).alias("revenue"),
     )
+
+
+def score_calibration(scored_sessions: DataFrame) -> DataFrame:
+    """Per ten-point band of the latest intent score: sessions, mean score and observed conversion (percent)."""
+    scored = scored_sessions.where(F.col("score").isNotNull())
+    band = F.least(F.floor(F.col("score") / 10.0), F.lit(9)).cast("int") * 10
+    agg = scored.groupBy(band.alias("band_low")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("score").alias("mean_score"),
+        F.count_if(flag("converted")).alias("_conv"),
+    )
+    return agg.select("band_low", F.col("sessions").cast("bigint"), "mean_score",
+                      pct(F.col("_conv"), F.col("sessions")).alias("conversion_rate"))

@@ -184,3 +184,10 @@ def segment_mix(spark: SparkSession, root: str) -> DataFrame:
 def daily_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Stored sessions per tenant and UTC day: volume, cart adders, converters and revenue."""
     return reports.daily_sessions(_t(spark, root, "session_state"))
+
+
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How stored sessions' latest intent scores line up with their observed conversion."""
+    sessions = _t(spark, root, "session_state")
+    latest = scores.latest_score(_t(spark, root, "intent_scores")).select("brand_id", "session_id", "score")
+    return reports.score_calibration(sessions.join(latest, ["brand_id", "session_id"], "inner"))

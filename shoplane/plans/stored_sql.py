@@ -231,3 +231,11 @@ SELECT brand_id, CAST(timezone('UTC', first_seen) AS DATE) AS day, count(*)::BIG
   coalesce(sum(order_value) FILTER (WHERE converted), 0.0) AS revenue
 FROM session_state GROUP BY brand_id, CAST(timezone('UTC', first_seen) AS DATE)
 """
+
+SCORE_CALIBRATION_SQL = f"""
+SELECT (least(floor(l.score / 10.0), 9) * 10)::INTEGER AS band_low, count(*)::BIGINT AS sessions,
+  avg(l.score) AS mean_score,
+  round_even(100.0 * count(*) FILTER (WHERE s.converted) / count(*) * 10, 0) / 10 AS conversion_rate
+FROM session_state s JOIN ({LATEST_SCORE_SQL}) l ON l.brand_id = s.brand_id AND l.session_id = s.session_id
+GROUP BY 1
+"""
