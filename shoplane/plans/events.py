@@ -62,8 +62,12 @@ def scoring_triggers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_table(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions folded from the accepted event log (not written)."""
-    return sessions.session_rollup(accepted(spark, root))
+    """Sessions folded from the accepted event log (not written).
+
+    The accepted events are persisted so the aggregate side and the
+    scroll side of the fold share one validation and de-duplication pass.
+    """
+    return sessions.session_rollup(accepted(spark, root).persist())
 
 
 def build_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +116,7 @@ def session_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def session_scroll_depth(spark: SparkSession, root: str) -> DataFrame:
     """The running scroll-depth value of each session."""
-    return sessions.session_scroll(accepted(spark, root))
+    return sessions.session_scroll_chunked(accepted(spark, root))
 
 
 def session_abandonment_stage(spark: SparkSession, root: str) -> DataFrame:

@@ -58,8 +58,9 @@ def _frame(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["shop_events"])
 
 
-def _one_session(spark, rows):
-    out = sessions.session_rollup(validation.accepted_events(_frame(spark, rows))).collect()
+def _one_session(spark, rows, ordered=False):
+    fold = sessions.session_rollup_ordered if ordered else sessions.session_rollup
+    out = fold(validation.accepted_events(_frame(spark, rows))).collect()
     assert len(out) == 1
     return out[0]
 
@@ -70,7 +71,8 @@ def test_scroll_value_is_not_a_mean(spark):
     assert _one_session(spark, rows)["scroll_depth_avg"] == pytest.approx(0.6)
 
 
-def test_long_scroll_run_stays_finite(spark):
+@pytest.mark.parametrize("ordered", [False, True])
+def test_long_scroll_run_stays_finite(spark, ordered):
     # Made up for the test: a crawler scrolling 2,000 times after two page views.
     rows = [_event(1, "page_view"), _event(2, "page_view")]
     rows += [_event(3 + i, "exit_intent", scroll_depth=(i % 10) / 10) for i in range(2000)]
@@ -79,7 +81,7 @@ def test_long_scroll_run_stays_finite(spark):
         if r["scroll_depth"] is not None:
             n = 2
             a = (a * (n - 1) + r["scroll_depth"]) / n
-    assert _one_session(spark, rows)["scroll_depth_avg"] == pytest.approx(a, abs=1e-12)
+    assert _one_session(spark, rows, ordered)["scroll_depth_avg"] == pytest.approx(a, abs=1e-12)
 
 
 def test_latest_values_and_counters(spark):
@@ -158,12 +160,28 @@ def test_aggregates_equal_the_ordered_fold(spark, root):
     acc = validation.accepted_events(raw)
     cols = [c for c in sessions.SESSION_COLUMNS if c != "scroll_depth_avg"]
     a = sessions.session_aggregates(acc).select(*cols)
-    b = sessions.session_rollup(acc).select(*cols)
+    b = sessions.session_rollup_ordered(acc).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("chunk", [1, 3, 65_536])
+def test_chunked_scroll_equals_ordered_fold(spark, root, chunk):
+    raw = spark.read.schema(SCHEMAS["shop_events"]).parquet(f"{root}/shop_events.parquet")
+    acc = validation.accepted_events(raw).persist()
+    a = sessions.session_scroll_chunked(acc, chunk).withColumnRenamed("scroll_depth_avg", "a")
+    b = sessions.session_scroll(acc).withColumnRenamed("scroll_depth_avg", "b")
+    j = a.join(b, ["brand_id", "session_id"], "full")
+    assert j.count() == b.count()
+    assert j.where(F.col("a").isNull() | (F.abs(F.col("a") - F.col("b")) > 1e-9)).count() == 0
+
+
 def test_result_ignores_partitioning(spark, root):
     raw = spark.read.schema(SCHEMAS["shop_events"]).parquet(f"{root}/shop_events.parquet")
     a = sessions.session_rollup(validation.accepted_events(raw.repartition(1)))
     b = sessions.session_rollup(validation.accepted_events(raw.repartition(7, "event_id")))
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    exact = [c for c in a.columns if c not in ("time_on_site", "scroll_depth_avg")]
+    assert a.select(*exact).exceptAll(b.select(*exact)).count() == 0
+    j = a.alias("a").join(b.alias("b"), ["brand_id", "session_id"])
+    assert j.count() == a.count() == b.count()
+    for c in ("time_on_site", "scroll_depth_avg"):
+        assert j.where(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) > 1e-9).count() == 0

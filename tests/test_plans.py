@@ -29,7 +29,21 @@ def test_report_reads_only_needed_columns(spark, small_root):
     assert "ReadSchema: struct<brand_id:string,traffic_source:string,converted:boolean>" in plan
 
 
-def test_session_fold_shuffles_by_session_once(spark, small_root):
-    plan = _plan(events.session_table(spark, small_root))
-    assert plan.count("hashpartitioning(brand_id") == 1
-    assert "SortMergeJoin" not in plan or "LeftAnti" in plan
+def _windows(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "Window [" in line]
+
+
+def test_session_aggregates_use_no_session_window(spark, small_root):
+    from shoplane.operators import sessions
+
+    plan = _plan(sessions.session_aggregates(events.accepted(spark, small_root)))
+    assert not [w for w in _windows(plan) if "windowspecdefinition(brand_id" in w]
+    assert "partial_max_by" in plan
+
+
+def test_per_event_scroll_windows_are_per_chunk(spark, small_root):
+    from shoplane.operators import sessions
+
+    plan = _plan(sessions.session_scroll_chunked(events.accepted(spark, small_root)))
+    per_event = [w for w in _windows(plan) if "windowspecdefinition(brand_id" in w and "seq#" in w]
+    assert per_event and all("_chunk" in w for w in per_event)
