@@ -3,8 +3,8 @@
 Per-page-load "first signal" values use a grouped ``min_by`` (partial
 aggregation, so a page load with very many samples is reduced map-side).
 Cart lines and the returning flag are grouped maxima and minima of the
-action key joined back on keys; only the running scroll of a page load
-uses an ordered window.
+action key joined back on keys; the running scroll of a page load is a
+two-level chunked scan.
 """
 
 from __future__ import annotations
@@ -66,18 +66,38 @@ def traffic_attribution(signals: DataFrame) -> DataFrame:
     return first.select("page_load_id", source_of(F.col("url"), F.col("referrer")).alias("traffic_source"))
 
 
-def page_engagement(signals: DataFrame) -> DataFrame:
-    """Per sample: the page load's running mean scroll depth and ms since page entry."""
+PAGE_CHUNK = 65_536
+
+
+def page_engagement(signals: DataFrame, chunk: int = PAGE_CHUNK) -> DataFrame:
+    """Per sample: the page load's running mean scroll depth and ms since page entry.
+
+    The running mean is a two-level scan: sums and counts per ``seq`` chunk
+    are prefix-summed over a page load's chunks, and the running part inside
+    a chunk is a window over that chunk only, so one page load with a very
+    large number of samples is spread over many tasks.
+    """
     depth = F.when(F.col("scrollable_height") == 0, F.lit(0.0)).otherwise(
         F.least(F.lit(1.0), F.col("scroll_y") / F.col("scrollable_height"))
     )
-    w = Window.partitionBy("page_load_id").orderBy("seq", "signal_id").rowsBetween(
+    rows = signals.select("signal_id", "page_load_id", "seq", "timestamp", "entered_at", depth.alias("_d"),
+                          F.floor(F.col("seq") / chunk).alias("_chunk"))
+    per_chunk = rows.groupBy("page_load_id", "_chunk").agg(F.sum("_d").alias("_s"), F.count("_d").alias("_c"))
+    before = Window.partitionBy("page_load_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        "page_load_id", "_chunk",
+        F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_s_off"),
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_c_off"),
+    )
+    w = Window.partitionBy("page_load_id", "_chunk").orderBy("seq", "signal_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return signals.select(
+    j = rows.join(offsets, ["page_load_id", "_chunk"])
+    mean = (F.col("_s_off") + F.sum("_d").over(w)) / (F.col("_c_off") + F.count("_d").over(w))
+    return j.select(
         "signal_id",
         "page_load_id",
-        F.avg(depth).over(w).alias("avg_scroll"),
+        mean.alias("avg_scroll"),
         F.floor((F.unix_micros("timestamp") - F.unix_micros("entered_at")) / 1000).cast("bigint").alias("ms_on_page"),
     )
 

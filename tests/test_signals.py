@@ -39,3 +39,15 @@ def test_traffic_rules(spark):
     got = {r["page_load_id"]: r["traffic_source"] for r in ops.traffic_attribution(df).collect()}
     assert got == {"p1": "news letter", "p2": "organic", "p3": "direct", "p4": "social media", "p5": "direct",
                    "p6": "referral"}
+
+
+@pytest.mark.parametrize("chunk", [1, 3])
+def test_page_engagement_chunks_agree(spark, root, chunk):
+    from pyspark.sql import functions as F
+
+    table = spark.read.parquet(f"{root}/page_signals.parquet")
+    a = ops.page_engagement(table, chunk).withColumnRenamed("avg_scroll", "a")
+    b = ops.page_engagement(table).withColumnRenamed("avg_scroll", "b")
+    j = a.join(b.select("signal_id", "b"), "signal_id")
+    assert j.count() == table.count()
+    assert j.where(F.abs(F.col("a") - F.col("b")) > 1e-12).count() == 0
