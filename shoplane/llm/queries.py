@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplane.llm.chat import format_chats
 from shoplane.llm.decontaminate import find_leaks
+from shoplane.llm.html_text import extract_text
+from shoplane.llm.language import identify_languages
 from shoplane.llm.mixing import mix_sources
+from shoplane.llm.near_duplicates import group_near_duplicates
+from shoplane.llm.neighbours import nearest_neighbours
 from shoplane.llm.sharding import shard_documents
 from shoplane.llm.storage import corpus_table
 
@@ -29,3 +34,23 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def chat_texts(spark: SparkSession, root: str) -> DataFrame:
     """Training texts of the logged conversations, outgrown snapshots left out."""
     return format_chats(corpus_table(spark, root, "conversations"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language that every document's text is written in."""
+    return identify_languages(corpus_table(spark, root, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_text(corpus_table(spark, root, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 per cent of their shingles."""
+    return group_near_duplicates(corpus_table(spark, root, "documents"), percent=85)
