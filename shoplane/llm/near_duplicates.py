@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.llm.components import connected_components
+from shoplane.llm.slices import int_lists
 from shoplane.llm.storage import saved
 from shoplane.llm.words import find_words, hash_runs, hash_words, mix, text_blocks, text_bytes
 
@@ -76,13 +77,6 @@ def min_max_bands(shingles: np.ndarray, bands: int) -> np.ndarray:
     return found
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    """An Arrow column of integer lists."""
-    ends = np.cumsum([0] + [len(a) for a in arrays], dtype=np.int32)
-    values = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))
-
-
 def _signatures(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +86,7 @@ def _signatures(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 marks.append((np.bitwise_xor.reduce(mix(shingles)), np.sum(mix(shingles + np.uint64(1)))))
                 found.append(min_max_bands(shingles, bands) if len(shingles) else shingles)
             mark = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(mark[:, 0]), pa.array(mark[:, 1]), _lists(found)]
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(mark[:, 0]), pa.array(mark[:, 1]), int_lists(found)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "mark_a", "mark_b", "bands"])
 
     return run
@@ -101,7 +95,7 @@ def _signatures(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], _lists(list(shingle_sets(batch["text"])))], ["doc_id", "shingles"]
+            [batch["doc_id"], int_lists(list(shingle_sets(batch["text"])))], ["doc_id", "shingles"]
         )
 
 

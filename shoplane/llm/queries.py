@@ -12,6 +12,8 @@ from shoplane.llm.language import identify_languages
 from shoplane.llm.mixing import mix_sources
 from shoplane.llm.near_duplicates import group_near_duplicates
 from shoplane.llm.neighbours import nearest_neighbours
+from shoplane.llm.repeated_bytes import remove_repeated_bytes
+from shoplane.llm.repeated_passages import remove_repeated_passages
 from shoplane.llm.sharding import shard_documents
 from shoplane.llm.storage import corpus_table
 
@@ -54,3 +56,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 per cent of their shingles."""
     return group_near_duplicates(corpus_table(spark, root, "documents"), percent=85)
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's word counts and the digest of what stays without repeated passages."""
+    cleaned = remove_repeated_passages(corpus_table(spark, root, "documents"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def bytes_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's byte counts and the digest of what earlier documents do not have."""
+    cleaned = remove_repeated_bytes(corpus_table(spark, root, "documents"), window=50)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
