@@ -17,12 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoplane.llm.slices import SLICE_BYTES, contains, int_lists, list_values, sliced
+from shoplane.llm.slices import contains, int_lists, list_values, sliced
 from shoplane.llm.suffix_array import common_prefixes, suffix_array
 from shoplane.llm.words import BASE, _INVERSE, mix, powers, text_blocks, text_bytes
 
 # Bytes of the grams whose least hash is a window's key.
 GRAM = 16
+# Text bytes whose keys one shard gets, and suffix arrays that it builds one after another.
+SHARD_BYTES = 32 << 20
+PARTS = 16
 
 
 @dataclass
@@ -45,6 +48,18 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
+def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which the hash of any run of bytes follows, and the factors that move it to the start."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
+    return sums, powers(_INVERSE, len(data))
+
+
+def _marks(sums: np.ndarray, back: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of runs of bytes that depend on nothing else."""
+    return mix((sums[end] - sums[start]) * back[start]) + (end - start).astype(np.uint64)
+
+
 def find_stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> Stretches:
     """The stretches of all texts; none crosses from one text to the next."""
     gram = min(GRAM, window)
@@ -53,9 +68,7 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> Stretc
         base, part = offsets[first], data[offsets[first] : offsets[last]]
         if len(part) < window:
             continue
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(part)), out=sums[1:])
-        back = powers(_INVERSE, len(part))
+        sums, back = _running_sums(part)
         keys = _least(mix((sums[gram:] - sums[:-gram]) * back[: len(part) - gram + 1]), window - gram + 1)
         own = offsets[first : last + 1] - base
         new = np.ones(len(keys), bool)
@@ -69,14 +82,18 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> Stretc
         end = np.append(start[1:], len(keys)) + window - 1
         inside = end <= own[text + 1]
         start, end, text = start[inside], end[inside], text[inside]
-        mark = mix((sums[end] - sums[start]) * back[start]) + (end - start).astype(np.uint64)
-        found.append((text + first, start + base, end + base, keys[start], mark))
+        found.append((text + first, start + base, end + base, keys[start], _marks(sums, back, start, end)))
     columns = zip(*found) if found else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2
     return Stretches(*(np.concatenate(c) if found else c for c in columns))
 
 
+def _half(keys: np.ndarray) -> np.ndarray:
+    """The upper half of the keys: with the shard, enough to tell nearly all apart before texts are compared."""
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
 def _deal_keys(window: int, shards: int) -> Callable[[pa.Table], pa.Table]:
-    """Distinct keys of a slice by shard."""
+    """Upper halves of the distinct keys of a slice, by shard."""
 
     def run(rows: pa.Table) -> pa.Table:
         data, offsets = text_bytes(rows["text"].combine_chunks())
@@ -84,7 +101,7 @@ def _deal_keys(window: int, shards: int) -> Callable[[pa.Table], pa.Table]:
         home = keys % np.uint64(shards)
         order = np.argsort(home, kind="stable")
         used, begins = np.unique(home[order], return_index=True)
-        lists = int_lists(np.split(keys[order], begins[1:]) if len(used) else [])
+        lists = int_lists(np.split(_half(keys[order]), begins[1:]) if len(used) else [], np.int32)
         own = pa.array(np.full(len(used), rows["slice"][0].as_py(), np.int32))
         return pa.table({"slice": own, "shard": pa.array(used.astype(np.int32)), "keys": lists})
 
@@ -93,16 +110,10 @@ def _deal_keys(window: int, shards: int) -> Callable[[pa.Table], pa.Table]:
 
 def _shared_keys(rows: pa.Table) -> pa.Table:
     """For each slice the keys of its shard that another slice has too."""
-    keys, slices = np.unique(list_values(rows["keys"]), return_counts=True)
+    keys, slices = np.unique(list_values(rows["keys"], np.uint32), return_counts=True)
     shared = keys[slices > 1]
-    own = [np.asarray(k.values.to_numpy(zero_copy_only=False)).view(np.uint64) for k in rows["keys"]]
-    return pa.table({"slice": rows["slice"], "shared": int_lists([k[contains(shared, k)] for k in own])})
-
-
-def _gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The bytes of all stretches in a row."""
-    size = end - start
-    return data[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    own = [np.asarray(k.values.to_numpy(zero_copy_only=False)).view(np.uint32) for k in rows["keys"]]
+    return pa.table({"slice": rows["slice"], "shared": int_lists([k[contains(shared, k)] for k in own], np.int32)})
 
 
 def _deal_stretches(window: int, shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -114,69 +125,96 @@ def _deal_stretches(window: int, shards: int) -> Callable[[pa.Table, pa.Table],
         doc = rows["doc_id"].to_numpy()[found.text]
         by = np.lexsort((doc, found.key))
         twice = (found.key[by][1:] == found.key[by][:-1]) & (doc[by][1:] != doc[by][:-1])
-        shared = np.union1d(found.key[by][1:][twice], list_values(replies["shared"]))
-        asked = np.flatnonzero(contains(shared, found.key))
+        shared = np.union1d(_half(found.key[by][1:][twice]), list_values(replies["shared"], np.uint32))
+        asked = np.flatnonzero(contains(shared, _half(found.key)))
         asked = asked[np.lexsort((doc[asked], found.mark[asked]))]
         asked = asked[np.unique(found.mark[asked], return_index=True)[1]]
-        home = found.key[asked] % np.uint64(shards)
-        asked = asked[np.argsort(home, kind="stable")]
+        part = (found.key // np.uint64(shards) % np.uint64(PARTS)).astype(np.int32)
+        asked = asked[np.lexsort((part[asked], found.key[asked] % np.uint64(shards)))]
         used, begins = np.unique(found.key[asked] % np.uint64(shards), return_index=True)
         parts = np.split(asked, begins[1:]) if len(used) else []
         return pa.table(
             {
                 "slice": pa.array(np.full(len(used), rows["slice"][0].as_py(), np.int32)),
                 "shard": pa.array(used.astype(np.int32)),
-                "marks": int_lists([found.mark[p] for p in parts]),
-                "docs": int_lists([doc[p].astype(np.uint64) for p in parts]),
-                "sizes": int_lists([(found.end[p] - found.start[p]).astype(np.uint64) for p in parts]),
-                "bytes": pa.array([_gather(data, found.start[p], found.end[p]).tobytes() for p in parts], pa.binary()),
+                "parts": int_lists([part[p] for p in parts], np.int32),
+                "docs": int_lists([doc[p] for p in parts]),
+                "sizes": int_lists([(found.end[p] - found.start[p]).astype(np.int32) for p in parts], np.int32),
+                "bytes": pa.array([data[_ranges(found.start[p], found.end[p] - found.start[p])].tobytes() for p in parts], pa.binary()),
             }
         )
 
     return run
 
 
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All integers of the ranges ``start`` to ``start + size`` in a row."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def earliest_documents(text: np.ndarray, size: np.ndarray, doc: np.ndarray, window: int) -> np.ndarray:
+    """For every window of the stretches in ``text`` the least document of a stretch that has it."""
+    windows = size - window + 1
+    place = _ranges(np.cumsum(size) - size, windows)
+    number = np.full(len(text), -1, np.int64)
+    number[place] = np.arange(len(place))
+    order = suffix_array(text)
+    node = np.cumsum(common_prefixes(text, order) < window)
+    windowed = number[order] >= 0
+    node, at = node[windowed], number[order[windowed]]
+    earliest = np.repeat(doc, windows)
+    heads = np.flatnonzero(np.diff(node, prepend=-1))
+    earliest[at] = np.repeat(np.minimum.reduceat(earliest[at], heads), np.diff(np.append(heads, len(node))))
+    return earliest
+
+
 def _first_documents(window: int) -> Callable[[pa.Table], pa.Table]:
     """For each slice its stretches cut where the first document of their windows changes."""
 
     def run(rows: pa.Table) -> pa.Table:
-        mark, doc = list_values(rows["marks"]), list_values(rows["docs"]).view(np.int64)
-        size = list_values(rows["sizes"]).view(np.int64)
+        part, doc = list_values(rows["parts"], np.int32), list_values(rows["docs"], np.int64)
+        size = list_values(rows["sizes"], np.int32).astype(np.int64)
         data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
+        start = np.cumsum(size) - size
+        mark = np.zeros(len(size), np.uint64)
+        for i in range(0, len(size), 1 << 16):
+            own, base = slice(i, i + (1 << 16)), start[i]
+            ends = start[own] + size[own] - base
+            mark[own] = _marks(*_running_sums(data[base : base + ends[-1]]), start[own] - base, ends)
         by = np.lexsort((doc, mark))
         marks, at = np.unique(mark[by], return_index=True)
         one = by[at]
-        begin = np.cumsum(size) - size
-        text = _gather(data, begin[one], (begin + size)[one])
-        windows = size[one] - window + 1
-        own = np.cumsum(size[one]) - size[one]
-        place = np.repeat(own - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-        starts = np.full(len(text), -1, np.int64)
-        starts[place] = np.arange(len(place))
-        order = suffix_array(text)
-        node = np.cumsum(common_prefixes(text, order) < window)
-        windowed = starts[order] >= 0
-        node, window_at = node[windowed], starts[order[windowed]]
-        earliest = np.repeat(doc[one], windows)
-        heads = np.flatnonzero(np.diff(node, prepend=-1))
-        least = np.minimum.reduceat(earliest[window_at], heads)
-        earliest[window_at] = np.repeat(least, np.diff(np.append(heads, len(node))))
-        # Runs of windows with one first document, by stretch.
-        stretch = np.repeat(np.arange(len(one)), windows)
-        new = np.ones(len(place), bool)
-        new[1:] = (stretch[1:] != stretch[:-1]) | (earliest[1:] != earliest[:-1])
-        runs = np.flatnonzero(new)
-        offset = (place - np.repeat(own, windows))[runs]
-        bounds = np.searchsorted(stretch[runs], np.arange(len(one) + 1))
         lists: list[list[np.ndarray]] = [[], [], []]
-        for asked in rows["marks"]:
-            k = np.searchsorted(marks, np.asarray(asked.values.to_numpy(zero_copy_only=False)).view(np.uint64))
-            n = bounds[k + 1] - bounds[k]
-            r = np.repeat(bounds[k] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            for column, values in zip(lists, (marks[stretch[runs[r]]], offset[r], earliest[runs[r]])):
-                column.append(values.astype(np.uint64))
+        for k in range(PARTS):
+            own = np.flatnonzero(part[one] == k)
+            if not len(own):
+                continue
+            sizes = size[one[own]]
+            text = data[_ranges(start[one[own]], sizes)]
+            earliest = earliest_documents(text, sizes, doc[one[own]], window)
+            windows = sizes - window + 1
+            stretch = np.repeat(own, windows)
+            new = np.ones(len(stretch), bool)
+            new[1:] = (stretch[1:] != stretch[:-1]) | (earliest[1:] != earliest[:-1])
+            runs = np.flatnonzero(new)
+            for column, values in zip(lists, (stretch[runs], (_ranges(np.zeros_like(windows), windows))[runs], earliest[runs])):
+                column.append(values)
+        stretch, offset, first = (np.concatenate(c) for c in lists)
+        order = np.argsort(stretch, kind="stable")
+        bounds = np.searchsorted(stretch[order], np.arange(len(one) + 1))
+        replies: list[list[np.ndarray]] = [[], [], []]
+        lengths = [len(p) for p in rows["parts"]]
+        for asked in np.split(np.searchsorted(marks, mark), np.cumsum(lengths)[:-1]):
+            r = order[_ranges(bounds[asked], bounds[asked + 1] - bounds[asked])]
+            for column, values in zip(replies, (marks[stretch[r]], offset[r].astype(np.int32), first[r])):
+                column.append(values)
         return pa.table(
-            {"slice": rows["slice"], "marks": int_lists(lists[0]), "offsets": int_lists(lists[1]), "firsts": int_lists(lists[2])}
+            {
+                "slice": rows["slice"],
+                "marks": int_lists(replies[0]),
+                "offsets": int_lists(replies[1], np.int32),
+                "firsts": int_lists(replies[2]),
+            }
         )
 
     return run
@@ -187,12 +225,13 @@ def _remove(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         data, offsets = text_bytes(rows["text"].combine_chunks())
         found = find_stretches(data, offsets, window)
         doc = rows["doc_id"].to_numpy()
-        mark, offset, first = (list_values(replies[c]) for c in ("marks", "offsets", "firsts"))
+        mark, first = list_values(replies["marks"]), list_values(replies["firsts"], np.int64)
+        offset = list_values(replies["offsets"], np.int32).astype(np.int64)
         by = np.lexsort((offset, mark))
-        mark, offset, first = mark[by], offset[by].view(np.int64), first[by].view(np.int64)
+        mark, offset, first = mark[by], offset[by], first[by]
         low, high = np.searchsorted(mark, found.mark), np.searchsorted(mark, found.mark, "right")
         n = high - low
-        run_at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        run_at = _ranges(low, n)
         of = np.repeat(np.arange(len(n)), n)
         start = found.start[of] + offset[run_at]
         last = np.append(start[1:], 0)
@@ -232,16 +271,16 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     Null counts as the empty text; an empty table gives no rows.
     """
     texts, total = sliced(docs)
-    shards = total // SLICE_BYTES + 1
+    shards = total // SHARD_BYTES + 1
     by_slice = texts.groupBy("slice")
-    keys = by_slice.applyInArrow(_deal_keys(window, shards), "slice int, shard int, keys array<long>")
-    shared = keys.groupBy("shard").applyInArrow(_shared_keys, "slice int, shared array<long>")
+    keys = by_slice.applyInArrow(_deal_keys(window, shards), "slice int, shard int, keys array<int>")
+    shared = keys.groupBy("shard").applyInArrow(_shared_keys, "slice int, shared array<int>")
     stretches = by_slice.cogroup(shared.groupBy("slice")).applyInArrow(
         _deal_stretches(window, shards),
-        "slice int, shard int, marks array<long>, docs array<long>, sizes array<long>, bytes binary",
+        "slice int, shard int, parts array<int>, docs array<long>, sizes array<int>, bytes binary",
     )
     firsts = stretches.groupBy("shard").applyInArrow(
-        _first_documents(window), "slice int, marks array<long>, offsets array<long>, firsts array<long>"
+        _first_documents(window), "slice int, marks array<long>, offsets array<int>, firsts array<long>"
     )
     return by_slice.cogroup(firsts.groupBy("slice")).applyInArrow(
         _remove(window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -22,17 +22,17 @@ def sliced(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", slot.alias("slice")), total
 
 
-def int_lists(arrays: list[np.ndarray]) -> pa.Array:
-    """An Arrow column with a list of 64-bit integers in each row."""
+def int_lists(arrays: list[np.ndarray], kind: type = np.int64) -> pa.Array:
+    """An Arrow column with a list of integers in each row; unsigned ones keep their bits."""
     ends = np.cumsum([0] + [len(a) for a in arrays], dtype=np.int32)
-    values = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))
+    values = np.concatenate(arrays) if arrays else np.zeros(0, kind)
+    return pa.ListArray.from_arrays(ends, pa.array(values.view(kind)))
 
 
-def list_values(column: pa.ChunkedArray) -> np.ndarray:
-    """All integers of a list column in a row, as unsigned."""
+def list_values(column: pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
+    """All integers of a list column in a row, their bits read as ``kind``."""
     parts = [c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks]
-    return np.concatenate(parts).view(np.uint64) if parts else np.zeros(0, np.uint64)
+    return np.concatenate(parts).view(kind) if parts else np.zeros(0, kind)
 
 
 def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
