@@ -10,14 +10,6 @@ from shoplane.llm.words import BASE, _INVERSE, mix, powers
 MOST_BUCKETS = 4096
 
 
-def _starts_of_runs(sorted_values: np.ndarray) -> np.ndarray:
-    """For each of the sorted values how many equal ones stand before it."""
-    new = np.ones(len(sorted_values), bool)
-    new[1:] = sorted_values[1:] != sorted_values[:-1]
-    at = np.arange(len(sorted_values))
-    return at - np.maximum.accumulate(np.where(new, at, 0))
-
-
 def _induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, symbols: int) -> np.ndarray:
     """All suffixes in order, induced from the leftmost-smaller ones ``seeds`` in theirs.
 
@@ -35,10 +27,10 @@ def _induce(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, symbols: in
         before = before[rising[before] == kind]
         if len(before):
             symbol = text[before]
-            by = np.argsort(symbol, kind="stable")
-            symbol = symbol[by]
-            order[ends[symbol] + step * _starts_of_runs(symbol)] = before[by]
-            ends += step * np.bincount(symbol, minlength=symbols)
+            found = np.bincount(symbol, minlength=symbols)
+            place = np.repeat(ends - step * (np.cumsum(found) - found), found) + step * np.arange(len(before))
+            order[place] = before[np.argsort(symbol, kind="stable")]
+            ends += step * found
 
     first = text[seeds]
     by = np.argsort(first, kind="stable")[::-1]
