@@ -149,5 +149,5 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     """The documents of the mix: those left out are gone, those taken twice stand there twice."""
     mix = mix_sources(docs, weights, max_repeats).where("taken > 0")
     mix = saved(mix.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies")), "mix")
-    joined = docs.alias("docs").join(mix.alias("mix"), F.col("docs.doc_id") == F.col("mix.doc_id"))
+    joined = docs.alias("docs").join(mix.hint("merge").alias("mix"), F.col("docs.doc_id") == F.col("mix.doc_id"))
     return joined.select(F.inline(F.array_repeat(F.struct("docs.*"), F.col("mix.copies"))))
