@@ -72,7 +72,7 @@ def visited_cells(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 10, candidates: int = 3000
+    vectors: DataFrame, is_query: Column, k: int = 10, candidates: int = 40_000
 ) -> DataFrame:
     """The ``k`` nearest vectors of every query row by Euclidean distance.
 
@@ -94,7 +94,7 @@ def nearest_neighbours(
     good = good.where(F.size("vector") == length)
     chosen = good.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toPandas()["vector"]
     sample, half = np.stack(chosen.to_list()), (length + 1) // 2
-    words = min(1024, max(4, isqrt(total) // 7))
+    words = min(1024, max(4, isqrt(total) // 28))
     left, right = fit_centroids(sample[:, :half], words), fit_centroids(sample[:, half:], words)
 
     @F.pandas_udf("int")
