@@ -35,7 +35,10 @@ EVENT_FIELDS = [
 ]
 BODY_SCHEMA = "struct<events:array<string>>"
 EVENT_SCHEMA = "struct<" + ",".join(f"`{f}`:string" for f in EVENT_FIELDS) + ">"
-_OFFSET = r"([zZ]|[+-]\d{2}(:?\d{2})?)$"
+# A date, a time of day and perhaps an offset; a plain decimal number.
+_INSTANT = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?([zZ]|[+-]\d{2}(:?\d{2})?)?$"
+_OFFSET = r":.*([zZ]|[+-]\d{2}(:?\d{2})?)$"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 OUTPUT_COLUMNS = [
     "request_id", "position", "brand_id", "session_id", "event_type", "event_time", "received_at", "device_type",
@@ -45,21 +48,27 @@ OUTPUT_COLUMNS = [
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text to an instant; text without an offset is read as UTC."""
+    """ISO-8601 text with a date and a time to an instant (UTC without an offset); null for other text."""
     t = F.trim(text)
+    t = F.when(t.rlike(_INSTANT), t)
     with_zone = F.when(t.rlike(_OFFSET), t).otherwise(F.concat(t, F.lit("Z")))
     return with_zone.try_cast("timestamp")
 
 
+def _decimal(text: Column) -> Column:
+    t = F.trim(text)
+    return F.when(t.rlike(_NUMBER), t).try_cast("double")
+
+
 def _number(text: Column) -> tuple[Column, Column]:
     """(value as double, broken?) for optional numeric text."""
-    v = F.trim(text).try_cast("double")
+    v = _decimal(text)
     return v, text.isNotNull() & v.isNull()
 
 
 def _whole(text: Column) -> tuple[Column, Column]:
     """(value as bigint, broken?) for optional integral numeric text (3 and 3.0 read as 3)."""
-    d = F.trim(text).try_cast("double")
+    d = _decimal(text)
     ok = d.isNotNull() & (d == F.floor(d)) & (F.abs(d) < 9.2e18)
     return F.when(ok, d.cast("bigint")), text.isNotNull() & ~ok
 

@@ -70,13 +70,13 @@ def roc_auc(preds: DataFrame, label: str = "label", prob: str = "probability",
     scored = per_score.withColumn("_ni", F.coalesce(F.sum("_neg").over(in_bucket), F.lit(0))).join(
         per_bucket, [*group, "_b"]
     )
-    wins = F.col("_pos") * (F.col("_nb") + F.col("_ni") + 0.5 * F.col("_neg"))
+    wins = F.col("_pos").cast("double") * (F.col("_nb") + F.col("_ni") + 0.5 * F.col("_neg"))
     agg = scored.groupBy(*group).agg(
         F.sum(wins).alias("_w"), F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N")
     )
     return agg.select(
         *group,
-        F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_w") / (F.col("_P") * F.col("_N"))).alias("auc"),
+        F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_w") / F.col("_P").cast("double") / F.col("_N")).alias("auc"),
     )
 
 

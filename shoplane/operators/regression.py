@@ -108,7 +108,7 @@ def elastic_net(m: Moments, alpha: float, l1_ratio: float, max_iter: int = 100_0
     return w, _intercept(m, w)
 
 
-def lasso(m: Moments, alpha: float, max_iter: int = 100_000) -> tuple[np.ndarray, float]:
+def lasso(m: Moments, alpha: float, max_iter: int = 8_000) -> tuple[np.ndarray, float]:
     """Minimise RSS/(2n) + alpha |w|_1."""
     return elastic_net(m, alpha, 1.0, max_iter=max_iter)
 

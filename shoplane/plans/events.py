@@ -11,7 +11,7 @@ from shoplane.operators import reports, sessions, validation
 from shoplane.sources import read_table
 from shoplane.sources.sinks import append_event_log as append_event_log_sink
 from shoplane.sources.sinks import EVENT_LOG_COLUMNS, write_table
-from shoplane.session import fresh_dir
+from shoplane.session import fresh_dir, log_dir
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -138,6 +138,6 @@ def funnel_from_events(spark: SparkSession, root: str) -> DataFrame:
 
 def append_event_log(spark: SparkSession, root: str) -> DataFrame:
     """Append accepted events to a date-partitioned log and return the log."""
-    path = fresh_dir(spark, "event_log")
+    path = log_dir(spark, "event_log", root)
     append_event_log_sink(accepted(spark, root), path)
     return spark.read.parquet(path).select(*EVENT_LOG_COLUMNS)

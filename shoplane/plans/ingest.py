@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.operators import ingest
-from shoplane.session import fresh_dir
+from shoplane.session import log_dir
 from shoplane.sources import read_table
 from shoplane.sources.sinks import append_new
 
@@ -19,7 +19,7 @@ def ingest_event_batches(spark: SparkSession, root: str) -> DataFrame:
     """
     parsed = ingest.parse_requests(read_table(spark, root, "ingest_requests")).cache()
     accepted = ingest.accepted_request_events(parsed)
-    out = fresh_dir(spark, "ingest")
+    out = log_dir(spark, "ingest", root)
     append_new(accepted, f"{out}/events", ["request_id", "position"])
     append_new(ingest.quarantined_requests(parsed), f"{out}/quarantine", ["request_id"])
     return spark.read.parquet(f"{out}/events").select(*ingest.OUTPUT_COLUMNS)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplane.operators import discounts, reports, scores
 from shoplane.plans.events import accepted
-from shoplane.session import fresh_dir
+from shoplane.session import log_dir
 from shoplane.sources import read_table
-from shoplane.sources.sinks import append_new, write_table
+from shoplane.sources.sinks import append_new
 
 SALT_KEY = "spark.shoplane.coupon.salt"
 
@@ -145,19 +145,16 @@ def apply_discount_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_decision_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Append issued and held-out decisions to a working copy of the ledger.
+    """Log issued and held-out decisions beside the stored ledger, and return the log.
 
-    The stored ledger is snapshotted into the shared working folder, the
-    new rows are appended there with an anti-join on the session key (so a
-    rerun appends nothing twice), and the appended rows are returned.
+    A session that the ledger or the log already holds is not logged again,
+    so a rerun appends nothing, and no existing row is rewritten.
     """
-    ledger = _t(spark, root, "discount_ledger")
-    path = fresh_dir(spark, "discount_ledger")
-    write_table(ledger, path)
+    path = log_dir(spark, "discount_log", root)
+    keys = ["brand_id", "session_id"]
     new_rows = discounts.decision_ledger_rows(_decisions(spark, root), coupon_salt(spark))
-    append_new(new_rows, path, ["brand_id", "session_id"])
-    after = spark.read.parquet(path)
-    return after.join(ledger.select("discount_id"), "discount_id", "left_anti")
+    append_new(new_rows.join(_t(spark, root, "discount_ledger").select(*keys), keys, "left_anti"), path, keys)
+    return spark.read.parquet(path)
 
 
 def discount_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -56,6 +56,16 @@ def shared_dir(spark: SparkSession) -> str:
     return str(found).rstrip("/")
 
 
+def log_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The lasting folder of one log of a table folder: every run appends to the same one.
+
+    It lies directly in the configured folder, because Spark gives each
+    session a checkpoint folder of its own inside that.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared working folder for one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

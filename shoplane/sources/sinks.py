@@ -1,9 +1,8 @@
 """Append-only Parquet logs and table snapshots.
 
 Plain Parquet has no MERGE, so every log append is made idempotent by an
-anti-join against what the log already holds for the same keys; the join
-carries the partition column, so dynamic partition pruning limits the
-read of the existing log to the partitions the new rows fall in.
+anti-join against the keys that the log already holds, wherever they stand:
+an event resent days later falls in another partition, yet is the same event.
 """
 
 from __future__ import annotations
@@ -92,4 +91,4 @@ def event_log_rows(accepted: DataFrame) -> DataFrame:
 
 def append_event_log(accepted: DataFrame, path: str) -> None:
     """Append accepted events to the ``event_date``-partitioned log; reruns add nothing."""
-    append_new(event_log_rows(accepted), path, ["event_date", "event_id"], partition_by="event_date")
+    append_new(event_log_rows(accepted), path, ["event_id"], partition_by="event_date")

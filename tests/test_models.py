@@ -91,6 +91,25 @@ def test_kmeans_assigns_nearest_centre(spark):
     assert out["inertia"].iat[0] == pytest.approx(((xs - cent[out["cluster"]]) ** 2).sum())
 
 
+def test_kmeans_labels_groups_with_few_distinct_points(spark):
+    rows = [("same", str(i), [1.0, 2.0]) for i in range(4)] + [("two", str(i), [float(i % 2), 0.0]) for i in range(5)]
+    pts = spark.createDataFrame(rows, "g string, pid string, x array<double>")
+    out = clustering.kmeans(pts, ["g"], 3).toPandas()
+    assert len(out) == len(rows) and (out["inertia"] == 0).all()
+    assert out.groupby("g")["cluster"].nunique().to_dict() == {"same": 1, "two": 2}
+
+
+@pytest.mark.parametrize("per_blob", [20, 800])
+def test_ward_separates_blobs_at_any_size(spark, per_blob):
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(c, 0.2, (per_blob, 2)) for c in (0, 5, 10)])
+    labels, merges = clustering.ward(_points(spark, x).select("pid", "x"), 3)
+    got = {int(r["pid"][1:]): r["cluster"] for r in labels.collect()}
+    assert len(got) == len(x) and merges[-1][3] == len(x)
+    blobs = [{got[i] for i in range(b * per_blob, (b + 1) * per_blob)} for b in range(3)]
+    assert all(len(b) == 1 for b in blobs) and len(set.union(*blobs)) == 3
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(50, 3)) @ np.array([[2, 0, 0], [1, 1, 0], [0, 0, 0.2]])
