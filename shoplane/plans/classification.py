@@ -11,7 +11,7 @@ from shoplane.operators import features, metrics, neighbors
 from shoplane.plans.history import customers, survey
 from shoplane.plans.regression import top_model_features
 from shoplane.session import fresh_dir
-from shoplane.sources.sinks import write_table
+from shoplane.sources.sinks import stored_once, write_table
 
 TEST_FRACTION = 0.2
 ADOPTION_TEST_FRACTION = 0.25
@@ -19,7 +19,7 @@ ADOPTION_TEST_FRACTION = 0.25
 
 def conversion_data(spark: SparkSession, root: str, leaky: bool = False) -> DataFrame:
     """Conversion features with the stratified 20% test flag and the 5-fold assignment."""
-    data = features.conversion_features(customers(spark, root), leaky=leaky)
+    data = stored_once(features.conversion_features(customers(spark, root), leaky=leaky), "features")
     split = features.train_test_split(data, "Customer_ID", F.col("label"), TEST_FRACTION)
     return features.stratified_folds(split, "Customer_ID", F.col("label"), 5)
 
@@ -86,7 +86,7 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adoption_data(spark: SparkSession, root: str) -> DataFrame:
-    data = features.adoption_features(survey(spark, root))
+    data = stored_once(features.adoption_features(survey(spark, root)), "features")
     split = features.train_test_split(data, "brand_id", F.col("label"), ADOPTION_TEST_FRACTION)
     return features.stratified_folds(split, "brand_id", F.col("label"), 5)
 
@@ -166,7 +166,7 @@ def company_size_tree(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.functions import array_to_vector
 
-    data = features.company_size_features(survey(spark, root))
+    data = stored_once(features.company_size_features(survey(spark, root)), "features")
     names = list(data.select("feature_names").first()["feature_names"])
     classes = sorted(r["label"] for r in data.select("label").distinct().collect())
     index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])

@@ -10,7 +10,7 @@ from shoplane.functions import rnd
 from shoplane.operators import features, metrics, regression
 from shoplane.plans.history import survey
 from shoplane.session import fresh_dir
-from shoplane.sources.sinks import write_table
+from shoplane.sources.sinks import stored_once, write_table
 
 TEST_FRACTION = 0.25
 ALPHA = 1.0
@@ -19,7 +19,7 @@ PATH_ALPHAS = [0.001, 0.1, 1.0, 10.0, 100.0]
 
 
 def _wtp(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    data = features.wtp_features(survey(spark, root))
+    data = stored_once(features.wtp_features(survey(spark, root)), "features")
     names = list(data.select("feature_names").first()["feature_names"])
     return data, names
 

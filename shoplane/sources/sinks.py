@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shoplane.functions import strip_query, utc_date
+from shoplane.session import fresh_dir
 
 EVENT_LOG_COLUMNS = [
     "event_id",
@@ -45,6 +46,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None =
     writer.parquet(path)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, so that later passes don't compute it again."""
+    path = fresh_dir(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _existing(df: DataFrame, path: str) -> DataFrame | None:
     try:
         return df.sparkSession.read.parquet(path)
