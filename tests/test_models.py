@@ -6,7 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplane.operators import clustering, explain, metrics, neighbors, regression
+from shoplane.operators import clustering, explain, intent_model, metrics, neighbors, regression
+from shoplane.operators.history import normalize_history
+from shoplane.plans.history import customers
+from shoplane.session import fresh_dir
+from shoplane.sources import read_table
 
 
 def _points(spark, x, labels=None, ids=None):
@@ -157,3 +161,29 @@ def test_tree_contributions_add_up(spark):
     phi = explain.contributions(x, tables)
     margin = np.array([r["rawPrediction"][1] for r in model.transform(df).select("rawPrediction").collect()])
     assert np.allclose(phi.sum(1) + tables.bias, 2 * margin, atol=1e-9)
+
+
+def test_top_contributions_are_the_largest(spark, small_root):
+    history = normalize_history(customers(spark, small_root))
+    model, _ = intent_model.train(history, "test", {"maxIter": 3, "maxDepth": 3})
+    intent_model.save(model, fresh_dir(spark, "small-model"))
+    sessions, keys = read_table(spark, small_root, "session_state").limit(50), ["brand_id", "session_id"]
+    everything = intent_model.explain_scores(model, sessions, keys).where("feature <> 'bias'").toPandas()
+    sizes = everything.assign(size=everything["contribution"].abs()).groupby(keys)["size"]
+    want = {key: sorted(size, reverse=True)[:3] for key, size in sizes}
+    got = intent_model.top_contributions(model, sessions, keys).collect()
+    assert len(got) == len(want)
+    for row in got:
+        found = [abs(f["contribution"]) for f in row["top_features"]]
+        assert found == pytest.approx(want[row["brand_id"], row["session_id"]], abs=1e-4)
+
+
+def test_clusters_of_a_whole_table_are_nearest_centres(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(c, 0.3, size=(15, 2)) for c in ([0, 0], [4, 0], [0, 4])])
+    out = clustering.cluster_points(_points(spark, x).drop("cluster"), 3).toPandas()
+    points = np.array(out["x"].tolist())
+    centres = np.array([points[out["cluster"] == c].mean(0) for c in range(3)])
+    distances = ((points[:, None] - centres[None]) ** 2).sum(-1)
+    assert (distances.argmin(1) == out["cluster"]).all()
+    assert out["inertia"].iat[0] == pytest.approx(distances.min(1).sum(), rel=0.01)
