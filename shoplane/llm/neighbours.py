@@ -1,14 +1,16 @@
-"""Approximate nearest neighbours with an inverted multi-index.
+"""Exact nearest neighbours with an inverted multi-index.
 
 Vectors are cut in two halves and each half is assigned to its nearest
 centroid; the pair of centroids names the cell a vector is listed under.  A
-query visits cells by the summed distance of its halves to their centroids,
-taken from a heap, until it has seen enough vectors, and ranks those exactly.
+query first visits cells by the summed distance of its halves to their
+centroids, taken from a heap, until it has seen enough vectors.  The farthest
+of the best ones bounds its search: it then visits every other cell that can
+hold a vector as near as that, so no neighbour is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from heapq import heappop, heappush
 from math import isqrt
 
@@ -22,8 +24,14 @@ from shoplane.llm.storage import saved
 
 # Vectors the centroids are fitted on, at most.
 SAMPLE = 20_000
-# Entries of a cell that one task compares with its visitors.
-PART = 4096
+# Vector components that one task compares with as many of its visitors, at most.
+BLOCK = 1 << 22
+# Blocks that the vectors are dealt into, at least.
+BLOCKS = 32
+# Visitors compared at once.
+TOGETHER = 64
+# Allowance for rounding, as a share of the numbers compared.
+TINY = 1e-9
 
 
 def usable(vector: Column) -> Column:
@@ -37,6 +45,11 @@ def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1), 0)
 
 
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Distances of points to their centres, without the rounding of ``_squares``."""
+    return np.sqrt(((points - centres) ** 2).sum(axis=-1))
+
+
 def fit_centroids(points: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     """Centroids of at most ``k`` clusters by Lloyd's algorithm from spread-out starts."""
     distinct = np.unique(points, axis=0)
@@ -71,6 +84,33 @@ def visited_cells(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, wanted
     return cells
 
 
+def _compare(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """The ``k`` entries nearest to each visitor and not beyond its ``bound``."""
+
+    def run(entries: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
+        if len(entries) and len(visitors):
+            ids, points = entries["vec_id"].to_numpy(), np.stack(entries["vector"].to_list())
+            norms = (points**2).sum(axis=1)
+            for first in range(0, len(visitors), TOGETHER):
+                some = visitors.iloc[first : first + TOGETHER]
+                vectors = np.stack(some["vector"].to_list())
+                products = vectors @ points.T
+                for query, vector, bound, product in zip(some["query_id"], vectors, some["bound"], products):
+                    # Rounded squares only rule out what is clearly too far.
+                    own = (vector**2).sum()
+                    squares, limit = norms - 2 * product + own, np.square(bound)
+                    if len(ids) > k + 1:
+                        limit = np.minimum(limit, np.partition(squares, k)[k])
+                    near = np.flatnonzero(~(squares > limit + TINY * (norms.max() + own)) & (ids != query))
+                    score = _distances(points[near], vector)
+                    best = np.lexsort((ids[near], score))[:k]
+                    found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
+        return pd.concat(found[1:] or found)
+
+    return run
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 10, candidates: int = 40_000
 ) -> DataFrame:
@@ -78,10 +118,13 @@ def nearest_neighbours(
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns ``query_id, rank,
     vec_id, score``, ranks from 1, ties to the smaller ``vec_id``; the score is
-    the exact distance.  A query is compared with at least ``candidates``
-    vectors (all, if there are fewer), never with its own row.  Null and zero
-    vectors, and vectors with null or non-finite components or another length
-    than the commonest, take no part.  An empty table gives no rows.
+    the distance.  The result is exact at every table size, and a row is never
+    its own neighbour.  ``candidates`` is the number of vectors that bound a
+    query's search; it changes the work, not the result.  Vectors without
+    clusters leave little to rule out, so nearly all are compared with every
+    query then.  Null and zero vectors, and vectors with null or non-finite
+    components or another length than the commonest, take no part.  An empty
+    table gives no rows.
     """
     good = vectors.where(usable(F.col("embedding"))).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("is_query")
@@ -97,47 +140,66 @@ def nearest_neighbours(
     words = min(1024, max(4, isqrt(total) // 28))
     left, right = fit_centroids(sample[:, :half], words), fit_centroids(sample[:, half:], words)
 
-    @F.pandas_udf("int")
-    def cell_of(rows: pd.Series) -> pd.Series:
+    @F.pandas_udf("cell int, left double, right double")
+    def cell_of(rows: pd.Series) -> pd.DataFrame:
         points = np.stack(rows.to_list())
         i, j = _squares(points[:, :half], left).argmin(1), _squares(points[:, half:], right).argmin(1)
-        return pd.Series(i * len(right) + j, dtype="int32")
-
-    index = saved(good.withColumn("cell", cell_of("vector")), "vector-index")
-    sizes = np.zeros(len(left) * len(right), np.int64)
-    for row in index.groupBy("cell").count().collect():
-        sizes[row["cell"]] = row["count"]
-
-    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for query, vector in zip(rows["vec_id"], rows["vector"]):
-                near = _squares(vector[None, :half], left)[0], _squares(vector[None, half:], right)[0]
-                cells = visited_cells(*near, sizes, candidates + 1)
-                yield pd.DataFrame(
-                    [(c, p, query, vector) for c in cells for p in range(-(-int(sizes[c]) // PART))],
-                    columns=["cell", "part", "query_id", "query"],
-                )
-
-    def compare(entries: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
+        gaps = _distances(points[:, :half], left[i]), _distances(points[:, half:], right[j])
+        return pd.DataFrame({"cell": i * len(right) + j, "left": gaps[0], "right": gaps[1]})
+
+    index = saved(good.withColumn("at", cell_of("vector")).select("vec_id", "vector", "is_query", "at.*"), "vector-index")
+    sizes, radii = np.zeros(len(left) * len(right), np.int64), np.zeros((2, len(left) * len(right)))
+    for cell, *radius, size in index.groupBy("cell").agg(F.max("left"), F.max("right"), F.count("*")).collect():
+        sizes[cell], radii[:, cell] = size, radius
+
+    # Cells stand in a row, which is cut into blocks of equal size.
+    begins = np.cumsum(sizes) - sizes
+    room = max(1, min(BLOCK // length, -(-total // BLOCKS)))
+
+    @F.pandas_udf("int")
+    def block_of(cells: pd.Series, hashes: pd.Series) -> pd.Series:
+        return pd.Series((begins[cells] + hashes.to_numpy() % sizes[cells]) // room)
+
+    def holding(cells: np.ndarray | list[int]) -> np.ndarray:
+        """The blocks over which some cells that are not empty are spread."""
+        edges = np.zeros(total // room + 2, np.int64)
+        np.add.at(edges, begins[cells] // room, 1)
+        np.add.at(edges, (begins[cells] + sizes[cells] - 1) // room + 1, -1)
+        return np.flatnonzero(np.cumsum(edges))
+
+    @F.pandas_udf("array<int>")
+    def nearest_blocks(rows: pd.Series) -> pd.Series:
+        near = ((_squares(v[None, :half], left)[0], _squares(v[None, half:], right)[0]) for v in rows)
+        return pd.Series([holding(visited_cells(*both, sizes, candidates + 1)) for both in near])
+
+    @F.pandas_udf("array<int>")
+    def other_blocks(rows: pd.Series, visited: pd.Series, bounds: pd.Series) -> pd.Series:
         found = []
-        if len(entries) and len(visitors):
-            ids, points = entries["vec_id"].to_numpy(), np.stack(entries["vector"].to_list())
-            for query, vector in zip(visitors["query_id"], visitors["query"]):
-                score = np.sqrt(((points - vector) ** 2).sum(axis=1))
-                best = np.lexsort((ids, score))[: k + 1]
-                best = best[ids[best] != query][:k]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": score[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    parts = F.element_at(F.lit((-(-sizes // PART)).tolist()), F.col("cell") + 1)
-    entries = index.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
-    queries = index.where("is_query").select("vec_id", "vector").repartition(F.col("vec_id"))
-    visitors = queries.mapInPandas(visits, "cell int, part int, query_id long, query array<double>")
-    near = (
-        entries.select("cell", "part", "vec_id", "vector")
-        .groupBy("cell", "part")
-        .cogroup(visitors.groupBy("cell", "part"))
-        .applyInPandas(compare, "query_id long, vec_id long, score double")
-    )
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy("score", "vec_id"))
-    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        for vector, done, bound in zip(rows, visited, bounds):
+            near = np.repeat(_distances(vector[:half], left), len(right)), np.tile(_distances(vector[half:], right), len(left))
+            least = np.hypot(*np.maximum(np.stack(near) * (1 - TINY) - radii * (1 + TINY), 0))
+            found.append(np.setdiff1d(holding(np.flatnonzero((sizes > 0) & ~(least > bound))), done))
+        return pd.Series(found)
+
+    queries = index.where("is_query").select(F.col("vec_id").alias("query_id"), "vector").repartition("query_id")
+    queries = saved(queries.withColumn("visited", nearest_blocks("vector")), "vector-queries")
+    lanes = queries.count() * length // BLOCK + 1
+    entries = index.select("vec_id", "vector", block_of("cell", F.xxhash64("vec_id")).alias("block"))
+    entries = entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("block", "lane")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(W.partitionBy("query_id").orderBy("score", "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def visit(visitors: DataFrame, blocks: Column) -> DataFrame:
+        lane = F.pmod(F.xxhash64("query_id"), F.lit(lanes)).cast("int").alias("lane")
+        visits = visitors.select("query_id", "vector", "bound", lane, F.explode(blocks).alias("block"))
+        near = entries.cogroup(visits.groupBy("block", "lane"))
+        return ranked(near.applyInPandas(_compare(k), "query_id long, vec_id long, score double"))
+
+    endless = F.lit(float("inf"))
+    first = saved(visit(queries.withColumn("bound", endless), F.col("visited")), "vector-candidates")
+    bounds = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+    bounded = queries.join(bounds, "query_id", "left").withColumn("bound", F.coalesce("bound", endless))
+    rest = visit(bounded, other_blocks("vector", "visited", "bound"))
+    return ranked(first.unionByName(rest).drop("rank"))

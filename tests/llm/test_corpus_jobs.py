@@ -111,6 +111,18 @@ def test_neighbours_of_all_candidates(spark):
         assert got == [(k + 1, i) for k, (_, i) in enumerate(best)]
 
 
+def test_neighbours_beyond_the_first_candidates(spark):
+    draw = random.Random(4)
+    vectors = [(i, [draw.gauss(9 * (i % 3 == 0), 1) for _ in range(8)]) for i in range(1500)]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=5, candidates=10).collect()
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in found}
+    assert len(found) == len(got) == 150
+    for query in range(0, 1500, 50):
+        best = sorted((math.dist(vectors[query][1], v), i) for i, v in vectors if i != query)[:5]
+        assert [got[query, k + 1] for k in range(5)] == [i for _, i in best]
+
+
 def test_pages_are_laid_out():
     page = """<title>no</title><style>p{}</style><p>One <b>bold<p>two  words<br>next<div style="display:none">hid</div>
     <ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>x<td>yy<tr><td>long<td>z</table><pre> k
