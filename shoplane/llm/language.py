@@ -186,6 +186,13 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text has no identifiable language."""
+    """``docs`` without the documents whose text has no identifiable language.
+
+    If no language could be learned, because no document that is not held out
+    has both a label and a letter, only texts that are null or have no letter
+    are left out.
+    """
     model = train_languages(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_column(model)("text")["lang_pred"] != UNDETERMINED)

@@ -97,6 +97,12 @@ def test_languages_of_held_out_documents(spark):
     assert keep_identified(docs).count() == 240
 
 
+def test_unlabelled_documents_are_kept(spark):
+    texts = ["plain words", "Ünï", "длинный текст", "12 !?", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r["doc_id"] for r in keep_identified(docs).collect()} == {0, 1, 2}
+
+
 def test_neighbours_of_all_candidates(spark):
     draw = random.Random(3)
     vectors = [(i, [draw.gauss(i % 5, 1) for _ in range(6)]) for i in range(300)]
