@@ -9,14 +9,17 @@ the document, and the item has leaked if enough of its words match there.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.llm.storage import saved
 
-# Word positions that each mask compares.  In every text of 14 to 24 words of
-# which a fifth are substituted, at least one mask still fits somewhere.
+# Word positions that each mask compares.  In every text of 13 words or more of
+# which a fifth are substituted, at least one mask still fits somewhere; items
+# for which that is not sure get masks of their own.
 MASKS = ((0, 2, 3, 4, 5), (0, 1, 3, 4, 5), (0, 1, 2, 3, 5))
 # Benchmark seeds up to this number are broadcast (about 40 bytes each).
 BROADCAST_SEEDS = 2_000_000
@@ -24,6 +27,37 @@ BROADCAST_SEEDS = 2_000_000
 PIECE = 512
 
 
+def breaking_changes(masks: Sequence[Sequence[int]], longest: int) -> np.ndarray:
+    """The fewest substitutions after which no mask fits, for texts of 0 to ``longest`` words."""
+    span = max(m[-1] for m in masks) + 1
+    # The last words of a text as bits, the newest lowest; 1 is a substituted word or none.
+    ends = np.arange(1 << span)
+    fits = np.any([ends & sum(1 << (m[-1] - p) for p in m) == 0 for m in masks], axis=0)
+    changes = np.where(ends == ends[-1], 0.0, np.inf)
+    fewest = [0.0]
+    for _ in range(longest):
+        changes = np.minimum(changes[ends >> 1], changes[ends >> 1 | 1 << (span - 1)]) + (ends & 1)
+        changes[fits] = np.inf
+        fewest.append(changes.min())
+    return np.array(fewest)
+
+
+def own_masks(length: int, changes: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Masks for items of ``length`` words, each with the word it begins at.
+
+    One of them fits whichever ``changes`` words are substituted: the item is
+    cut into more parts than that, and any parts that can stay whole together
+    have a mask.  Two parts make a mask more selective where few are needed.
+    """
+    parts = min(length, changes + (2 if changes < 2 else 1))
+    ends = [length * i // parts for i in range(parts + 1)]
+    found = []
+    for whole in combinations(range(parts), parts - changes):
+        words = [w for i in whole for w in range(ends[i], ends[i + 1])]
+        found.append((words[0], tuple(w - words[0] for w in words)))
+    return found
+
+
 def word_hashes(text: Column) -> Column:
     """Hashes of a text's words: runs of letters and digits in lower case."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -48,10 +82,13 @@ def _pieces(docs: DataFrame, reach: int) -> DataFrame:
     return pieces.select("doc_id", "offset", "words", at.alias("at"))
 
 
-def _seeds(places: DataFrame, masks: Sequence[Sequence[int]]) -> DataFrame:
-    """``places`` (words and a position ``at``) with the ``seed`` of every mask that fits there."""
+def _seeds(places: DataFrame, masks: Sequence[Sequence[int]], used: Sequence[Column] | None = None) -> DataFrame:
+    """``places`` (words and a position ``at``) with the ``seed`` of every mask that fits and is ``used`` there."""
     hashes = [
-        F.when(F.col("at") + m[-1] < F.size("words"), F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + p) for p in m]))
+        F.when(
+            (F.col("at") + m[-1] < F.size("words")) & (used[n] if used else F.lit(True)),
+            F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + p) for p in m]),
+        )
         for n, m in enumerate(masks)
     ]
     return places.withColumn("seed", F.explode(F.array(*hashes))).where("seed IS NOT NULL")
@@ -69,21 +106,33 @@ def find_leaks(
     for the best alignment: where the item starts in the document (in words),
     and how many of its words match there, at least ``min_share`` of them.
     Documents without a leak have no row.  Case and punctuation are ignored.
-    Null and empty texts leak nothing, and items with fewer words than the
-    narrowest mask spans are too short to search for.  Repeated items each
-    get their row.  The corpus is scanned once and its texts are not shuffled.
+    Null and empty texts leak nothing.  Items of any length are found; one of
+    a few words leaks wherever these stand, however common they are.  Repeated
+    items each get their row.  The corpus is scanned once and its texts are not shuffled.
     """
     items = saved(
         benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).distinct(), "benchmark-words"
     )
     places = items.where(F.size("words") > 0).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
-    seeds = _seeds(places, masks).select(
+    lengths = [r[0] for r in items.select(F.size("words")).distinct().collect()]
+    reach = max(lengths, default=0)
+    fewest = breaking_changes(masks, reach)
+    short, own = [], {}
+    for length in filter(None, lengths):
+        changes = length - next((m for m in range(1, length) if m >= min_share * length), length)
+        if changes >= fewest[length]:
+            short.append(length)
+            for at, mask in own_masks(length, changes):
+                own.setdefault(mask, []).append(length << 32 | at)
+    place = F.shiftleft(F.size("words").cast("long"), 32) + F.col("at")
+    used = [~F.size("words").isin(short)] * len(masks) + [place.isin(places_of) for places_of in own.values()]
+    masks = [*masks, *own]
+    seeds = _seeds(places, masks, used).select(
         "seed", "item_id", F.col("at").alias("item_at"), F.size("words").alias("item_words")
     )
     seeds = saved(seeds, "benchmark-seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    reach = items.agg(F.max(F.size("words"))).first()[0] or 0
     hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     # An item may start before its document does: ``missing`` words of it.
     start = F.col("at") - F.col("item_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -70,6 +71,19 @@ def test_leaks_survive_substitutions(spark):
     assert drop_leaks(docs, benchmark.limit(0)).count() == 5
 
 
+def test_short_items_leak_with_any_fifth_substituted(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(1, 15)]
+    texts = []
+    for n, item in items:
+        for changed in combinations(range(n), n // 5):
+            texts.append((n, " ".join("other" if i in changed else w for i, w in enumerate(item.split()))))
+    docs = spark.createDataFrame([(i, f"before {t} after", None, None, "") for i, (_, t) in enumerate(texts)], SCHEMA)
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["doc_word"], r["matched_words"]) for r in found} == {
+        (i, n, 1, n - n // 5) for i, (n, _) in enumerate(texts)
+    }
+
+
 def test_outgrown_chats_are_left_out(spark):
     # Made-up turns; conversation 2 continues 1, and 3 repeats 2.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (4, 0, None, None), (None, 0, "user", "lost")]
