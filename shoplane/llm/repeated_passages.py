@@ -1,11 +1,10 @@
-"""Remove passages that occur more than once, by prefix-partitioned suffix trees.
-
-Every word begins a suffix.  Suffixes are dealt into groups by their first
-words: one word, or more where those are frequent, so that no group outgrows a
-task.  Suffixes that repeat each other share a prefix and meet in one group.
-There they form a subtree, which is cut at the length of a window: a node of
-that depth with two suffixes below it is a repeated window, and runs of such
-windows make up the maximal repeats.
+"""Remove passages that occur more than once, by counting hashed windows of words.
+
+Every run of as many words as a window is hashed.  Windows are dealt into
+groups by their first words: one word, or more where those are frequent, so
+that no group outgrows a task.  Windows that repeat each other share a prefix
+and meet in one group, where equal hashes are counted.  Every longer repeat is
+a run of repeated windows, so windows of one length are enough to find it.
 """
 
 from __future__ import annotations
