@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shoplane.llm.repeated_bytes import remove_repeated_bytes
 from shoplane.llm.repeated_passages import remove_repeated_passages
 from shoplane.llm.sharding import shard_documents
 from shoplane.llm.storage import corpus_table
+from shoplane.llm.token_alignment import align_tokens, rate_links
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +71,18 @@ def bytes_removed(spark: SparkSession, root: str) -> DataFrame:
     """Every document's byte counts and the digest of what earlier documents do not have."""
     cleaned = remove_repeated_bytes(corpus_table(spark, root, "documents"), window=50)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_groups(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer's tokens of every document match a sentence-piece one's.
+
+    ``tokenizers`` is the folder of both vocabularies, by default the one that
+    the environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    a, b = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    aligned = align_tokens(corpus_table(spark, root, "documents"), a, b)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    columns = ["doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), F.size("links").cast("long").alias("n_links")]
+    rated = rate_links(aligned.select(*columns, digest.alias("groups_sha256"), "links", "n_overlaps"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
