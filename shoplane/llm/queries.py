@@ -17,6 +17,7 @@ from shoplane.llm.neighbours import nearest_neighbours
 from shoplane.llm.repeated_bytes import remove_repeated_bytes
 from shoplane.llm.repeated_passages import remove_repeated_passages
 from shoplane.llm.sharding import shard_documents
+from shoplane.llm.similarity_join import join_similar
 from shoplane.llm.storage import corpus_table
 from shoplane.llm.token_alignment import align_tokens, rate_links
 
@@ -86,3 +87,8 @@ def token_groups(spark: SparkSession, root: str, tokenizers: str | None = None)
     columns = ["doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), F.size("links").cast("long").alias("n_links")]
     rated = rate_links(aligned.select(*columns, digest.alias("groups_sha256"), "links", "n_overlaps"))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents that share at least 80 per cent of their shingles."""
+    return join_similar(corpus_table(spark, root, "documents"), percent=80)
