@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoplane.llm.components import connected_components
 from shoplane.llm.near_duplicates import shingle_sets
 from shoplane.llm.similar_sets import similar_links
+from shoplane.llm.slices import int_lists, list_values
 from shoplane.llm.storage import saved
 from shoplane.llm.words import mix
 
@@ -111,15 +112,28 @@ def _deal_half(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _count_own(rows: pa.Table) -> pa.Table:
-    """For every set of a group, how many of the shingles no other set has."""
-    shingles = np.frombuffer(b"".join(rows["shingles"].to_pylist()), np.uint32)
-    marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint64)
-    order = np.argsort(shingles, kind="stable")
-    shingles, marks = shingles[order], marks[order]
-    begins = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-    own = np.minimum.reduceat(marks, begins) == np.maximum.reduceat(marks, begins)
-    mark, n = np.unique(marks[begins[own]], return_counts=True)
+def _count_own(groups: int) -> Callable[[pa.Table], pa.Table]:
+    """For every set of a group, how many of the shingles no other set has; lists of sets, dealt anew by mark."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        shingles, marks = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("shingles", np.uint32), ("marks", np.uint64)))
+        order = np.argsort(shingles, kind="stable")
+        shingles, marks = shingles[order], marks[order]
+        begins = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        own = np.minimum.reduceat(marks, begins) == np.maximum.reduceat(marks, begins)
+        mark, n = np.unique(marks[begins[own]], return_counts=True)
+        home = (mark % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(home, kind="stable")
+        used, begins = np.unique(home[order], return_index=True)
+        lists = (int_lists(np.split(values[order], begins[1:]) if len(used) else []) for values in (mark, n))
+        return pa.table([pa.array(used), *lists], ["home", "marks", "counts"])
+
+    return run
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    mark, place = np.unique(list_values(rows["marks"]), return_inverse=True)
+    n = np.bincount(place, list_values(rows["counts"], np.int64), len(mark)).astype(np.int64)
     return pa.table({"mark_a": pa.array(mark.view(np.int64)), "n_own": pa.array(n)})
 
 
@@ -168,9 +182,9 @@ def join_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     own = (
         texts.mapInArrow(_deal_half(groups), "home long, shingles binary, marks binary")
         .groupBy("home")
-        .applyInArrow(_count_own, "mark_a long, n_own long")
-        .groupBy("mark_a")
-        .agg(F.sum("n_own").alias("n_own"))
+        .applyInArrow(_count_own(groups), "home long, marks array<long>, counts array<long>")
+        .groupBy("home")
+        .applyInArrow(_add_up, "mark_a long, n_own long")
     )
     firsts = saved(measured.where("n_shingles > 0").groupBy(*marks).agg(F.min("doc_id").alias("first")), "different-sets")
     sociable = saved(
