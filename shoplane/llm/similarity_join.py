@@ -193,12 +193,12 @@ def join_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.col("first").alias("doc_id"), "n_shingles"),
         "sociable-sets",
     )
-    candidates = texts.join(sociable.select("doc_id"), "doc_id")
+    candidates = saved(texts.join(sociable.select("doc_id"), "doc_id"), "sociable-texts")
     signed = candidates.mapInArrow(_sign(percent), "signature long, a long, b long")
     edges = signed.select("a", F.min("b").over(W.partitionBy("signature")).alias("b")).where("a != b")
     grouped = connected_components(edges)
     grouped = grouped.union(grouped.select("component", "component").distinct()).toDF("doc_id", "candidate")
     grouped = saved(grouped.join(sociable, "doc_id"), "signature-groups")
-    classes = connected_components(similar_links(texts, grouped, percent))
+    classes = connected_components(similar_links(candidates, grouped, percent))
     named = firsts.join(classes, F.col("first") == F.col("node"), "left").select(*marks, F.coalesce("component", "first").alias("component_id"))
     return measured.join(named, marks, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
