@@ -11,7 +11,10 @@ must pass the event rules and carry the first event's session id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions import strip_query
@@ -78,59 +81,49 @@ def _flag(text: Column) -> tuple[Column, Column]:
     return v, text.isNotNull() & v.isNull()
 
 
+def _read_event(raw: Column) -> Column:
+    is_object = F.coalesce(F.ltrim(raw).startswith("{"), F.lit(False))
+    return F.struct(is_object.alias("is_object"), F.from_json(F.when(is_object, raw), EVENT_SCHEMA).alias("said"))
+
+
+def _typed_event(event: Column) -> Column:
+    """Typed fields of an event, and ``readable``: whether every optional value has its type."""
+    said = event["said"]
+    numbers = {c: _number(said[c]) for c in ("cart_value", "order_value", "scroll_depth")}
+    numbers |= {c: _whole(said[c]) for c in ("cart_items", "time_on_page")} | {"return_customer": _flag(said["return_customer"])}
+    readable = reduce(and_, (~broken for _, broken in numbers.values()))
+    values = {c: value for c, (value, _) in numbers.items()} | {"event_time": parse_instant(said["timestamp"])}
+    values |= {c: said[c] for c in EVENT_FIELDS if c not in numbers and c != "timestamp"}
+    return F.struct(event["is_object"].alias("is_object"), readable.alias("readable"), *(v.alias(c) for c, v in values.items()))
+
+
+def _invalid(event: Column) -> Column:
+    checks = rule_checks(*(event[c] for c in (
+        "session_id", "event_type", "event_time", "device_type", "page_url",
+        "cart_value", "cart_items", "time_on_page", "order_value", "scroll_depth",
+    )))
+    return ~F.coalesce(event["readable"] & (F.size(error_list(checks)) == 0), F.lit(False))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per event of every request, with typed fields and ``_ok`` / ``_reason`` per request.
 
     Requests whose body is not an object with a non-empty ``events`` list
-    keep one row with a null position.
+    keep one row with a null position.  A request is judged as it stands in its
+    row, so its events are not shuffled to find out about the others.
     """
-    body = F.from_json(F.col("body"), BODY_SCHEMA)
-    parsed = requests.select("request_id", "brand_id", "received_at", body["events"].alias("_events"))
-    exploded = parsed.select(
-        "request_id", "brand_id", "received_at", F.size("_events").alias("_n"),
-        F.posexplode_outer("_events").alias("position", "_raw"),
-    )
-    is_object = F.coalesce(F.ltrim(F.col("_raw")).startswith("{"), F.lit(False))
-    ev = F.from_json(F.when(is_object, F.col("_raw")), EVENT_SCHEMA)
-    typed = exploded.select("*", is_object.alias("_is_object"), ev.alias("_e"))
-    cart_value, bad_cart = _number(F.col("_e.cart_value"))
-    order_value, bad_order = _number(F.col("_e.order_value"))
-    scroll, bad_scroll = _number(F.col("_e.scroll_depth"))
-    items, bad_items = _whole(F.col("_e.cart_items"))
-    page_time, bad_time = _whole(F.col("_e.time_on_page"))
-    returning, bad_flag = _flag(F.col("_e.return_customer"))
-    ts = parse_instant(F.col("_e.timestamp"))
-    typed = typed.select(
-        "request_id", "brand_id", "received_at", "_n", "position", "_is_object",
-        F.col("_e.session_id").alias("session_id"),
-        F.col("_e.event_type").alias("event_type"),
-        ts.alias("event_time"),
-        F.col("_e.device_type").alias("device_type"),
-        F.col("_e.page_url").alias("page_url"),
-        cart_value.alias("cart_value"), items.alias("cart_items"), scroll.alias("scroll_depth"),
-        page_time.alias("time_on_page"), order_value.alias("order_value"), returning.alias("return_customer"),
-        F.col("_e.traffic_source").alias("traffic_source"),
-        F.col("_e.product_category").alias("product_category"),
-        F.col("_e.discount_code").alias("discount_code"),
-        (bad_cart | bad_order | bad_scroll | bad_items | bad_time | bad_flag).alias("_bad_type"),
-    )
-    checks = rule_checks(
-        F.col("session_id"), F.col("event_type"), F.col("event_time"), F.col("device_type"), F.col("page_url"),
-        F.col("cart_value"), F.col("cart_items"), F.col("time_on_page"), F.col("order_value"),
-        F.col("scroll_depth"),
-    )
-    typed = typed.withColumn("_errors", error_list(checks))
-    per_request = Window.partitionBy("request_id")
-    first_session = F.first(F.when(F.col("position") == 0, F.col("session_id")), ignorenulls=True).over(per_request)
-    event_ok = F.col("_is_object") & (F.size("_errors") == 0) & ~F.col("_bad_type")
+    events = F.transform(F.transform(F.from_json(F.col("body"), BODY_SCHEMA)["events"], _read_event), _typed_event)
+    parsed = requests.select("request_id", "brand_id", "received_at", events.alias("_events"))
+    first_session = F.try_element_at("_events", F.lit(1))["session_id"]
     reason = (
-        F.when(F.col("_n").isNull() | (F.col("_n") <= 0), F.lit("body is not an object with a non-empty events list"))
-        .when(F.max((~F.col("_is_object")).cast("int")).over(per_request) == 1, F.lit("an event is not an object"))
-        .when(F.max((~event_ok).cast("int")).over(per_request) == 1, F.lit("invalid event"))
-        .when(F.max(F.coalesce(F.col("session_id") != first_session, F.lit(True)).cast("int")).over(per_request) == 1,
-              F.lit("mixed sessions"))
+        F.when(F.coalesce(F.size("_events"), F.lit(0)) <= 0, F.lit("body is not an object with a non-empty events list"))
+        .when(F.exists("_events", lambda e: ~e["is_object"]), F.lit("an event is not an object"))
+        .when(F.exists("_events", _invalid), F.lit("invalid event"))
+        .when(F.exists("_events", lambda e: F.coalesce(e["session_id"] != first_session, F.lit(True))), F.lit("mixed sessions"))
     )
-    return typed.withColumn("_reason", reason).withColumn("_ok", F.col("_reason").isNull())
+    judged = parsed.select("*", reason.alias("_reason"))
+    rows = judged.select("request_id", "brand_id", "received_at", "_reason", F.posexplode_outer("_events").alias("position", "_e"))
+    return rows.select("request_id", "brand_id", "received_at", "position", "_e.*", "_reason", F.col("_reason").isNull().alias("_ok"))
 
 
 def accepted_request_events(parsed: DataFrame) -> DataFrame:

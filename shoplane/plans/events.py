@@ -137,7 +137,8 @@ def funnel_from_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_event_log(spark: SparkSession, root: str) -> DataFrame:
-    """Append accepted events to a date-partitioned log and return the log."""
-    path = log_dir(spark, "event_log", root)
-    append_event_log_sink(accepted(spark, root), path)
-    return spark.read.parquet(path).select(*EVENT_LOG_COLUMNS)
+    """Append accepted events to a date-partitioned log; returns this table's events as logged.
+
+    The log outlives the table: events of earlier tables stay there and are not returned.
+    """
+    return append_event_log_sink(accepted(spark, root), log_dir(spark, "event_log", root)).select(*EVENT_LOG_COLUMNS)

@@ -9,7 +9,7 @@ from shoplane.operators import discounts, reports, scores
 from shoplane.plans.events import accepted
 from shoplane.session import log_dir
 from shoplane.sources import read_table
-from shoplane.sources.sinks import append_new
+from shoplane.sources.sinks import append_new, stored_once
 
 SALT_KEY = "spark.shoplane.coupon.salt"
 
@@ -145,16 +145,17 @@ def apply_discount_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_decision_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Log issued and held-out decisions beside the stored ledger, and return the log.
+    """Log issued and held-out decisions beside the stored ledger; returns the rows due now.
 
     A session that the ledger or the log already holds is not logged again,
-    so a rerun appends nothing, and no existing row is rewritten.
+    so a rerun appends nothing, and no existing row is rewritten.  Decisions
+    logged from earlier tables stay in the log and are not returned.
     """
-    path = log_dir(spark, "discount_log", root)
     keys = ["brand_id", "session_id"]
-    new_rows = discounts.decision_ledger_rows(_decisions(spark, root), coupon_salt(spark))
-    append_new(new_rows.join(_t(spark, root, "discount_ledger").select(*keys), keys, "left_anti"), path, keys)
-    return spark.read.parquet(path)
+    due = discounts.decision_ledger_rows(_decisions(spark, root), coupon_salt(spark))
+    due = stored_once(due.join(_t(spark, root, "discount_ledger").select(*keys), keys, "left_anti"), "decisions")
+    append_new(due, log_dir(spark, "discount_log", root), keys)
+    return due
 
 
 def discount_replay(spark: SparkSession, root: str) -> DataFrame:

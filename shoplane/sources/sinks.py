@@ -97,6 +97,8 @@ def event_log_rows(accepted: DataFrame) -> DataFrame:
     )
 
 
-def append_event_log(accepted: DataFrame, path: str) -> None:
-    """Append accepted events to the ``event_date``-partitioned log; reruns add nothing."""
-    append_new(event_log_rows(accepted), path, ["event_id"], partition_by="event_date")
+def append_event_log(accepted: DataFrame, path: str) -> DataFrame:
+    """Append accepted events to the ``event_date``-partitioned log and return them; reruns add nothing."""
+    rows = stored_once(event_log_rows(accepted), "accepted-events")
+    append_new(rows, path, ["event_id"], partition_by="event_date")
+    return rows

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplane.operators import features, ingest
-from shoplane.plans import events, stored
+from shoplane.plans import clustering, events, intent, stored
 from shoplane.plans import ingest as ingest_jobs
+from shoplane.session import log_dir
 from shoplane.sources.sinks import append_new
 
 
@@ -18,6 +19,54 @@ def test_a_rerun_logs_nothing_twice(spark, job):
     assert first and sorted(map(str, job(spark, root).collect())) == first
 
 
+def _copy(spark, root, to, names, **changed):
+    """A table folder with the named tables of another, some of them changed."""
+    for name in names:
+        table = changed.get(name, lambda df: df)(spark.read.parquet(f"{root}/{name}.parquet"))
+        table.write.mode("overwrite").parquet(f"{to}/{name}.parquet")
+
+
+def test_a_replaced_table_returns_its_own_requests(spark, small_root, tmp_path):
+    _copy(spark, small_root, tmp_path, ["ingest_requests"])
+    old = {r["request_id"] for r in ingest_jobs.ingest_event_batches(spark, str(tmp_path)).collect()}
+    # The new table holds one accepted request, in two rows.
+    kept = min(old)
+    _copy(spark, small_root, tmp_path, ["ingest_requests"],
+          ingest_requests=lambda df: df.where(F.col("request_id") == kept).union(df.where(F.col("request_id") == kept)))
+    rows = ingest_jobs.ingest_event_batches(spark, str(tmp_path)).collect()
+    assert {r["request_id"] for r in rows} == {kept} and len({r["position"] for r in rows}) == len(rows)
+    log = spark.read.parquet(f"{log_dir(spark, 'ingest', str(tmp_path))}/events")
+    assert {r[0] for r in log.select("request_id").distinct().collect()} == old
+
+
+def test_a_replaced_event_table_returns_its_own_events(spark, small_root, tmp_path):
+    _copy(spark, small_root, tmp_path, ["shop_events"])
+    first = events.append_event_log(spark, str(tmp_path)).count()
+    _copy(spark, small_root, tmp_path, ["shop_events"], shop_events=lambda df: df.where("received_at < '2026-01-20'"))
+    second = events.append_event_log(spark, str(tmp_path))
+    assert 0 < second.count() < first and second.agg(F.max("event_date")).first()[0].day < 20
+    assert spark.read.parquet(log_dir(spark, "event_log", str(tmp_path))).count() >= first
+
+
+def test_every_scoring_run_is_logged(spark, small_root, monkeypatch):
+    """With a stand-in for the model, since only the log matters here."""
+    reasons = F.array().cast("array<struct<feature:string,contribution:double>>").alias("top_features")
+    monkeypatch.setattr(intent, "trained_model", lambda *_: None)
+    monkeypatch.setattr(intent.intent_model, "score", lambda _, df, keys: df.select(
+        *keys, F.lit(0.5).alias("probability"), F.lit(50.0).alias("score"), F.lit("warm").alias("segment")))
+    monkeypatch.setattr(intent.intent_model, "top_contributions", lambda _, df, keys: df.select(*keys, reasons))
+    n = intent.score_sessions(spark, small_root).count()
+    intent.score_sessions(spark, small_root)
+    log = spark.read.parquet(log_dir(spark, "score_log", small_root))
+    assert log.count() == 2 * n == log.select("score_id").distinct().count()
+
+
+def test_no_more_clusters_than_different_points(spark, monkeypatch):
+    points = [(str(i), [float(i % 4), 0.0]) for i in range(12)]
+    monkeypatch.setattr(clustering, "scaled_points", lambda *_: spark.createDataFrame(points, "pid string, x array<double>"))
+    assert [r["k"] for r in clustering.cluster_count_sweep(spark, "").orderBy("k").collect()] == [2, 3, 4]
+
+
 def test_an_event_resent_on_a_later_day_is_logged_once(spark, tmp_path):
     path = str(tmp_path / "log")
     for day in ("2026-01-01", "2026-01-02"):
