@@ -1,9 +1,9 @@
-"""Nearest-neighbour and all-pairs distance work, computed block by block.
+"""Nearest neighbours, and all-pairs distance work computed block by block.
 
-Exact k-NN and exact silhouette need every (query, reference) distance.
-Rows are hashed into blocks; each (query block, reference block) pair is
-one cogrouped task that computes its distances with NumPy and emits only
-a small summary (the k best candidates, or per-cluster distance sums).
+Nearest neighbours are found through a tree of cells.  An exact silhouette
+needs every distance: rows are hashed into blocks, and each pair of blocks is
+one cogrouped task that computes its distances with NumPy and emits only a
+small summary (per-cluster distance sums).
 No pair is ever materialised as a row, every block pair is an equal-sized
 task, and the summaries are merged with ordinary grouping.
 """
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplane.functions import hash_int
+from shoplane.operators.cells import first_cells, into_cells, open_cells, search
+from shoplane.sources.sinks import stored_once
 
 BLOCK_ROWS = 512
 _CHUNK = 64
@@ -53,41 +55,31 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2))
 
 
-def knn_candidates(queries: DataFrame, refs: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per query id, the k nearest reference rows of each reference block.
+def _k_best(candidates: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("qid").orderBy("dist", "rid")
+    return candidates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
+
+
+def nearest(queries: DataFrame, refs: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
+    """``qid, rid, dist, label``: each query's ``k`` nearest references, ties by ``rid``.
 
     queries: (qid string, x array<double>); refs: (rid string, x array<double>, label int).
-    Returns (qid, rid, dist, label); ties are broken by rid.
+    With ``slack`` the search leaves out cells that cannot bring a neighbour's distance
+    down by more than that share: no chosen neighbour is then farther than
+    ``1 + slack`` times the exact k-th one.  Without references there is no row.
     """
-    def top(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"qid": [], "rid": [], "dist": [], "label": []})
-        rpdf = rpdf.sort_values("rid", kind="stable").reset_index(drop=True)
-        rx = _matrix(rpdf["x"])
-        qx = _matrix(lpdf["x"])
-        kk = min(k, len(rpdf))
-        out_q, out_r, out_d, out_l = [], [], [], []
-        for s in range(0, len(qx), _CHUNK):
-            d = _distances(qx[s:s + _CHUNK], rx)
-            order = np.argsort(d, axis=1, kind="stable")[:, :kk]
-            for i in range(order.shape[0]):
-                idx = order[i]
-                out_q += [lpdf["qid"].iat[s + i]] * kk
-                out_r += rpdf["rid"].take(idx).tolist()
-                out_d += d[i, idx].tolist()
-                out_l += rpdf["label"].take(idx).tolist()
-        return pd.DataFrame({"qid": out_q, "rid": out_r, "dist": out_d, "label": out_l})
-
-    grouped = _block_pairs(queries.select("qid", "x"), refs.select("rid", "x", "label"), "qid", "rid", block_rows)
-    return grouped.applyInPandas(top, "qid string, rid string, dist double, label int")
-
-
-def knn_probability(queries: DataFrame, refs: DataFrame, k: int = 15, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Exact k-NN: the share of positives among each query's k nearest references (equal votes)."""
-    cands = knn_candidates(queries, refs, k, block_rows)
-    w = Window.partitionBy("qid").orderBy("dist", "rid")
-    best = cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    return best.groupBy("qid").agg((F.sum("label") / F.lit(float(k))).alias("probability"))
+    refs, boxes = into_cells(refs.select("rid", "x", "label"))
+    if not len(boxes.cell):
+        return queries.sparkSession.createDataFrame([], "qid string, rid string, dist double, label int")
+    near = stored_once(_k_best(search(first_cells(queries.select("qid", "x"), boxes, k), refs, boxes, k), k), "first-neighbours")
+    bounds = near.groupBy("qid").agg(F.max("dist").alias("bound"))
+    more = search(open_cells(queries.select("qid", "x").join(bounds, "qid"), boxes, k, slack), refs, boxes, k)
+    return _k_best(near.unionByName(more), k)
+
+
+def knn_probability(queries: DataFrame, refs: DataFrame, k: int = 15, slack: float = 0.0) -> DataFrame:
+    """k-NN: the share of positives among each query's k nearest references (equal votes); see ``nearest``."""
+    return nearest(queries, refs, k, slack).groupBy("qid").agg((F.sum("label") / F.lit(float(k))).alias("probability"))
 
 
 def _sums_frame(pids, owns, labs, clusters, sums, counts) -> pd.DataFrame:
@@ -179,46 +171,3 @@ def silhouette_sampled(points: DataFrame, rate: float, seed: int = 42, block_row
     labelled = _one_labelling(points)
     sums = labelled_distance_sums(labelled, anchors=labelled.where(anchor), block_rows=block_rows)
     return silhouette_from_sums(sums).select("silhouette", F.col("anchors").cast("bigint"))
-
-
-def knn_probability_lsh(queries: DataFrame, refs: DataFrame, k: int = 15, bucket_length: float = 2.0,
-                        tables: int = 8, seed: int = 42) -> DataFrame:
-    """Approximate k-NN through random-projection hashing with one-step multi-probe.
-
-    Candidates are reference rows sharing a (table, bucket) key with the
-    query, the query's buckets widened by one on each side.  The join is on
-    equal keys only, so its size follows the bucket occupancy, never the
-    product of the two tables.  Each query then keeps its k nearest
-    candidates; a query with fewer candidates votes over those it has.
-    """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed)
-    r = refs.withColumn("v", array_to_vector("x"))
-    q = queries.withColumn("v", array_to_vector("x"))
-    model = lsh.fit(r)
-
-    def keyed(df: DataFrame, probe: bool) -> DataFrame:
-        h = model.transform(df).select("*", F.posexplode("h").alias("_t", "_hv"))
-        h = h.withColumn("_b", vector_to_first(F.col("_hv")))
-        if probe:
-            h = h.withColumn("_b", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)))
-        return h.drop("h", "_hv", "v")
-
-    cand = keyed(q, True).select("qid", F.col("x").alias("qx"), "_t", "_b").join(
-        keyed(r, False).select("rid", F.col("x").alias("rx"), "label", "_t", "_b"), ["_t", "_b"]
-    ).select("qid", "rid", "qx", "rx", "label").dropDuplicates(["qid", "rid"])
-    dist = F.sqrt(F.aggregate(F.zip_with("qx", "rx", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
-    scored = cand.select("qid", "rid", "label", dist.alias("dist"))
-    w = Window.partitionBy("qid").orderBy("dist", "rid")
-    best = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    return best.groupBy("qid").agg((F.sum("label") / F.lit(float(k))).alias("probability"))
-
-
-def vector_to_first(col):
-    """First element of a one-element ML vector (an LSH bucket id)."""
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(col)[0]

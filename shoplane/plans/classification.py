@@ -17,11 +17,15 @@ TEST_FRACTION = 0.2
 ADOPTION_TEST_FRACTION = 0.25
 
 
+def _split_conversion_data(spark: SparkSession, root: str, leaky: bool = False) -> DataFrame:
+    """Conversion features with the stratified 20% test flag."""
+    data = stored_once(features.conversion_features(customers(spark, root), leaky=leaky), "features")
+    return features.train_test_split(data, "Customer_ID", F.col("label"), TEST_FRACTION)
+
+
 def conversion_data(spark: SparkSession, root: str, leaky: bool = False) -> DataFrame:
     """Conversion features with the stratified 20% test flag and the 5-fold assignment."""
-    data = stored_once(features.conversion_features(customers(spark, root), leaky=leaky), "features")
-    split = features.train_test_split(data, "Customer_ID", F.col("label"), TEST_FRACTION)
-    return features.stratified_folds(split, "Customer_ID", F.col("label"), 5)
+    return features.stratified_folds(_split_conversion_data(spark, root, leaky), "Customer_ID", F.col("label"), 5)
 
 
 def _holdout(kind: str, spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +49,7 @@ def boosted_trees_classify(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _knn_split(spark: SparkSession, root: str):
-    data = clf.scaled_for_knn(conversion_data(spark, root))
+    data = stored_once(clf.scaled_for_knn(_split_conversion_data(spark, root)), "scaled-features")
     return data.where(~F.col("is_test")), data.where(F.col("is_test"))
 
 
@@ -56,12 +60,12 @@ def knn_classify(spark: SparkSession, root: str) -> DataFrame:
 
 
 def knn_classify_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate 15-nearest-neighbour probability through random-projection hashing."""
+    """15-nearest-neighbour probability; neighbours may be up to a tenth farther than the exact ones."""
     train, test = _knn_split(spark, root)
     refs = train.select(F.col("Customer_ID").alias("rid"), F.col("features").alias("x"),
                         F.col("label").cast("int").alias("label"))
     queries = test.select(F.col("Customer_ID").alias("qid"), F.col("features").alias("x"))
-    probs = neighbors.knn_probability_lsh(queries, refs, clf.KNN_K)
+    probs = neighbors.knn_probability(queries, refs, clf.KNN_K, slack=0.1)
     return test.select("Customer_ID").join(probs.withColumnRenamed("qid", "Customer_ID"), "Customer_ID", "left") \
         .select("Customer_ID", F.coalesce(F.col("probability"), F.lit(0.0)).alias("probability"))
 

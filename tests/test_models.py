@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplane.operators import clustering, explain, intent_model, metrics, neighbors, regression
+from shoplane.operators import cells, clustering, explain, intent_model, metrics, neighbors, regression
 from shoplane.operators.history import normalize_history
 from shoplane.plans.history import customers
 from shoplane.session import fresh_dir
@@ -56,7 +56,7 @@ def test_exact_knn_matches_brute_force(spark):
     refs = spark.createDataFrame([(tid[i], [float(v) for v in train[i]], int(labels[i])) for i in range(300)],
                                  "rid string, x array<double>, label int")
     qs = spark.createDataFrame([(f"q{i}", [float(v) for v in test[i]]) for i in range(40)], "qid string, x array<double>")
-    got = {r["qid"]: r["probability"] for r in neighbors.knn_probability(qs, refs, 15, block_rows=64).collect()}
+    got = {r["qid"]: r["probability"] for r in neighbors.knn_probability(qs, refs, 15).collect()}
     for i in range(40):
         d = np.sqrt(((train - test[i]) ** 2).sum(1))
         order = sorted(range(300), key=lambda j: (d[j], tid[j]))[:15]
@@ -187,3 +187,38 @@ def test_clusters_of_a_whole_table_are_nearest_centres(spark):
     distances = ((points[:, None] - centres[None]) ** 2).sum(-1)
     assert (distances.argmin(1) == out["cluster"]).all()
     assert out["inertia"].iat[0] == pytest.approx(distances.min(1).sum(), rel=0.01)
+
+
+def test_neighbours_are_found_without_comparing_all_pairs(spark, monkeypatch):
+    for name, value in {"CELL_ROWS": 40, "BLOCK_ROWS": 16, "TASK_PAIRS": 500}.items():
+        monkeypatch.setattr(cells, name, value)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(0, 30, (25, 6))
+    refs = np.vstack([c + rng.normal(size=(60, 6)) for c in centres])
+    asked = np.vstack([c + rng.normal(size=(4, 6)) for c in centres] + [[[90.0] * 6]])
+    ref_df = spark.createDataFrame([(f"r{i:04d}", x.tolist(), i % 2) for i, x in enumerate(refs)], "rid string, x array<double>, label int")
+    query_df = spark.createDataFrame([(f"q{i}", x.tolist()) for i, x in enumerate(asked)], "qid string, x array<double>")
+    far = cells.distances(asked, refs)
+    exact = {f"q{i}": (np.argsort(row, kind="stable")[:7] % 2).mean() for i, row in enumerate(far)}
+    got = {r["qid"]: r["probability"] for r in neighbors.knn_probability(query_df, ref_df, 7).collect()}
+    assert got == pytest.approx(exact)
+
+    dealt, boxes = cells.into_cells(ref_df)
+    assert dealt.count() == boxes.count.sum() == len(refs)
+    bounds = spark.createDataFrame([(f"q{i}", x.tolist(), float(np.sort(row)[6])) for i, (x, row) in enumerate(zip(asked, far))],
+                                   "qid string, x array<double>, bound double")
+    visits = cells.first_cells(query_df, boxes, 7).union(cells.open_cells(bounds, boxes, 7))
+    rows = dict(zip(boxes.cell.tolist(), boxes.count.tolist()))
+    assert sum(rows[v["cell"]] for v in visits.collect()) < far.size / 8
+    # With slack, no neighbour is farther than that much more than the exact last one.
+    loose = neighbors.nearest(query_df, ref_df, 7, slack=0.5).groupBy("qid").agg(F.max("dist").alias("d"), F.count("rid").alias("n"))
+    assert all(r["n"] == 7 and r["d"] <= 1.5 * np.sort(far[int(r["qid"][1:])])[6] + 1e-9 for r in loose.collect())
+
+
+def test_neighbours_of_few_or_no_rows(spark):
+    refs = spark.createDataFrame([("a", [0.0], 1), ("b", [0.0], 1), ("c", [5.0], 0)], "rid string, x array<double>, label int")
+    asked = spark.createDataFrame([("q", [0.0]), ("p", [9.0])], "qid string, x array<double>")
+    assert {tuple(r) for r in neighbors.knn_probability(asked, refs, 1).collect()} == {("q", 1.0), ("p", 0.0)}
+    assert neighbors.knn_probability(asked, refs, 5).count() == 2
+    assert neighbors.knn_probability(asked, refs.limit(0), 5).count() == 0
+    assert neighbors.knn_probability(asked.limit(0), refs, 5).count() == 0
