@@ -10,7 +10,7 @@ from shoplane.functions.vocab import SCORING_TRIGGER_TYPES
 from shoplane.operators import reports, sessions, validation
 from shoplane.sources import read_table
 from shoplane.sources.sinks import append_event_log as append_event_log_sink
-from shoplane.sources.sinks import EVENT_LOG_COLUMNS, write_table
+from shoplane.sources.sinks import EVENT_LOG_COLUMNS, stored_once, write_table
 from shoplane.session import fresh_dir, log_dir
 
 
@@ -127,7 +127,7 @@ def session_abandonment_stage(spark: SparkSession, root: str) -> DataFrame:
 
 def session_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Session state as of each accepted event."""
-    return sessions.session_snapshots(accepted(spark, root))
+    return sessions.session_snapshots(stored_once(accepted(spark, root), "accepted-events"))
 
 
 def funnel_from_events(spark: SparkSession, root: str) -> DataFrame:

@@ -185,3 +185,17 @@ def test_result_ignores_partitioning(spark, root):
     assert j.count() == a.count() == b.count()
     for c in ("time_on_site", "scroll_depth_avg"):
         assert j.where(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) > 1e-9).count() == 0
+
+
+@pytest.mark.parametrize("chunk", [1, 7])
+def test_snapshots_do_not_depend_on_chunks(spark, chunk):
+    from tests.conftest import odd_root
+
+    acc = events.accepted(spark, odd_root()).where("length(session_id) > 0").persist()
+    value = F.round("scroll_depth_avg", 6)
+    whole, cut = (sessions.running_state(acc, c).withColumn("scroll_depth_avg", value) for c in (1 << 40, chunk))
+    near = cut.join(whole.select("event_id", F.col("scroll_depth_avg").alias("b")), "event_id")
+    assert near.where(F.abs(F.col("scroll_depth_avg") - F.col("b")) > 2e-6).count() == 0
+    assert cut.drop("scroll_depth_avg").exceptAll(whole.drop("scroll_depth_avg")).count() == 0
+    assert cut.count() == whole.count() == acc.count()
+    acc.unpersist()

@@ -47,3 +47,11 @@ def test_per_event_scroll_windows_are_per_chunk(spark, small_root):
     plan = _plan(sessions.session_scroll_chunked(events.accepted(spark, small_root)))
     per_event = [w for w in _windows(plan) if "windowspecdefinition(brand_id" in w and "seq#" in w]
     assert per_event and all("_chunk" in w for w in per_event)
+
+
+def test_no_snapshot_window_holds_a_whole_session(spark, small_root):
+    from shoplane.operators import sessions
+
+    plan = _plan(sessions.session_snapshots(events.accepted(spark, small_root)))
+    per_event = [w for w in _windows(plan) if "windowspecdefinition(brand_id" in w and "seq#" in w]
+    assert per_event and all("_chunk" in w for w in per_event)
