@@ -23,12 +23,14 @@ from shoplane.llm.near_duplicates import shingle_sets
 from shoplane.llm.similar_sets import similar_links
 from shoplane.llm.slices import int_lists, list_values
 from shoplane.llm.storage import saved
-from shoplane.llm.words import mix
+from shoplane.llm.words import mix, text_blocks, text_bytes
 
 # Cells of a partition; signatures leave one of them out, so a partition may hold one difference.
 CELLS = 3
 # Shingles that one task looks up, about.
-GROUP_SHINGLES = 4_000_000
+GROUP_SHINGLES = 2_000_000
+# Bytes of text that a worker cuts into shingles before it hands them on.
+PIECE_BYTES = 8 << 20
 LONGEST = 1 << 40
 
 
@@ -84,11 +86,18 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, (sizes, a, b))], ["doc_id", "n_shingles", "mark_a", "mark_b"])
 
 
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with about ``PIECE_BYTES`` of text at a time, to bound a worker's memory."""
+    for batch in batches:
+        for first, last in text_blocks(text_bytes(batch["text"])[1], PIECE_BYTES):
+            yield batch.slice(first, last - first)
+
+
 def _deal_half(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Half of the shingles' domain, dealt into groups, each shingle with the mark of its set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             sets = {_mark(s)[0]: s for s in shingle_sets(batch["text"]) if len(s)}
             if not sets:
                 continue
@@ -142,7 +151,7 @@ def _sign(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     bands = size_bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             ids = batch["doc_id"].to_numpy()
             signed = [signatures(s, percent, bands) for s in shingle_sets(batch["text"])]
             a, signature = np.repeat(ids, [len(s) for s in signed]), np.concatenate(signed)
