@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import accumulate
+from textwrap import wrap
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,9 +44,9 @@ CLOSES = {
 IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
-# Deeper elements are attached here, as browsers do too.
+# The contents of deeper elements belong to the one at this depth, unless they are hidden.
 MAX_DEPTH = 200
-# Longer cells do not widen their column.
+# Longer lines of a cell are wrapped, if another cell follows.
 MAX_COLUMN = 60
 
 
@@ -87,9 +89,13 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, {"td", "th", "table", "li", "button"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
-        element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        element, parent = Element(tag, dict(attrs)), self.open[-1]
+        if len(self.open) >= MAX_DEPTH and tag not in VOID and element.visible():
+            parent.children.append(Element("div" if tag in SPACED or tag in LINES else "span", {}))
+            element.children = parent.children
+        else:
+            parent.children.append(element)
+        if tag not in VOID:
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -226,19 +232,56 @@ def _rows(element: Element, loose: list[str]) -> list[list[Element]]:
     return rows
 
 
+def _span(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell takes up."""
+    value = (cell.attrs.get(name) or "").strip()
+    return min(max(int(value), 1), most) if value.isdecimal() else 1
+
+
+def _placed(rows: list[list[Element]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Column, columns taken and lines of every cell; cells from rows above keep their columns."""
+    placed, taken = [], {}
+    for row in rows:
+        column, cells = 0, []
+        for k, cell in enumerate(row):
+            while taken.get(column):
+                column += 1
+            across, down = _span(cell, "colspan", 1000), _span(cell, "rowspan", 65534)
+            lines = _lines(cell)
+            if k + 1 < len(row):
+                lines = [part for line in lines for part in wrap(line, MAX_COLUMN, break_long_words=False, break_on_hyphens=False) or [""]]
+            cells.append((column, across, lines))
+            taken.update(dict.fromkeys(range(column, column + across), down))
+            column += across
+        placed.append(cells)
+        taken = {c: left - 1 for c, left in taken.items() if left > 1}
+    return placed
+
+
 def _table(table: Element) -> list[str]:
     """Captions and stray text, then the rows with their cells aligned in columns."""
     loose: list[str] = []
-    grid = [[_lines(cell) for cell in row] for row in _rows(table, loose)]
+    grid = _placed(_rows(table, loose))
     widths: dict[int, int] = {}
     for row in grid:
-        for i, cell in enumerate(row):
-            widths[i] = max([widths.get(i, 0), *(len(s) for s in cell if len(s) <= MAX_COLUMN)])
+        for column, across, cell in row:
+            if across == 1 and (column, across, cell) != row[-1]:
+                widths[column] = max([widths.get(column, 0), *map(len, cell)])
+    for row in grid:
+        for column, across, cell in row[-1:]:
+            # The last cell of a row only widens its column as far as other cells do, up to the limit.
+            if across == 1:
+                widths[column] = max([widths.get(column, 0), *(len(s) for s in cell if len(s) <= MAX_COLUMN)])
+    columns = max(widths, default=-1) + 2
+    starts = list(accumulate((widths[c] + 2 if c in widths else 0 for c in range(columns)), initial=0))
     lines = [BLANKS.sub(" ", s).strip() if "\n" in s else s for s in loose]
     for row in grid:
-        for k in range(max(map(len, row), default=0)):
-            cells = ((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row))
-            lines.append("  ".join(cells).rstrip())
+        for k in range(max((len(cell) for *_, cell in row), default=0)):
+            line = ""
+            for column, _, cell in row:
+                line = (line + "  " if line.strip() else line).ljust(starts[min(column, columns)])
+                line += cell[k] if k < len(cell) else ""
+            lines.append(line.rstrip())
     return lines
 
 

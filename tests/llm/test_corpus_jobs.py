@@ -152,3 +152,22 @@ def test_pages_are_laid_out():
     )
     assert render_html(None) is None and render_html("") == ""
     assert render_html("<div>" * 5000 + "deep") == "deep"
+
+
+def test_hidden_text_stays_hidden_at_any_depth():
+    inside = "<script>var leak</script><p hidden>leak <b>leak</b></p><div style='display:none'><div>leak</div>leak</div>shown"
+    assert "leak" not in render_html("<div>" * 250 + inside + "</div>" * 250 + "after")
+    deep = render_html("<div hidden>" + "<div>" * 300 + "leak" + "</div>" * 300 + "leak</div>after")
+    assert deep == "after"
+    assert render_html("<div>" * 5000 + "first<div>second</div>").split() == ["first", "second"]
+
+
+def test_wide_and_spanning_cells_stay_in_line():
+    words = " ".join(["word"] * 20)
+    lines = render_html(f"<table><tr><td>{words}<td>x<tr><td>short<td>y</table>").splitlines()
+    at = {line.rstrip()[-1]: len(line.rstrip()) for line in lines if line.rstrip()[-1] in "xy"}
+    assert at["x"] == at["y"] and " ".join(lines).count("word") == 20
+    table = "<table><tr><td rowspan=2>both<td>a<td>b<tr><td>c<td>d<tr><td colspan=2>wide cell here<td>e</table>"
+    first, second, third = render_html(table).splitlines()
+    assert first.index("a") == second.index("c") and first.rindex("b") == second.index("d")
+    assert third.startswith("wide cell here  e")
