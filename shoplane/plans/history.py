@@ -103,6 +103,15 @@ def brand_ordinal_features(spark: SparkSession, root: str) -> DataFrame:
     return features.brand_ordinal_features(survey(spark, root))
 
 
+def survey_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlations of the merchants' tiers and numbers with each other and with both outcomes."""
+    rows = survey(spark, root)
+    outcomes = ["adoption_likelihood", "willingness_to_pay_usd"]
+    codes = features.brand_ordinal_features(rows)
+    both = codes.join(rows.select("brand_id", *outcomes), "brand_id")
+    return history.correlation_matrix(both, [c for c in codes.columns if c != "brand_id"] + outcomes)
+
+
 def clustering_features(spark: SparkSession, root: str) -> DataFrame:
     """Shopper and merchant clustering inputs together (ids do not collide)."""
     return features.clustering_features(customers(spark, root), "shoppers").unionByName(

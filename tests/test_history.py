@@ -63,3 +63,16 @@ def test_standardize_laws(spark, root):
     for c in z.columns[2:]:
         assert abs(stats[f"m_{c}"]) < 1e-9
         assert stats[f"v_{c}"] == pytest.approx(1.0) or stats[f"v_{c}"] == pytest.approx(0.0)
+
+
+def test_survey_correlations(spark, root):
+    rows = {(r["col_a"], r["col_b"]): r for r in history.survey_correlations(spark, root).collect()}
+    codes = history.brand_ordinal_features(spark, root).toPandas()
+    both = codes.merge(history.survey(spark, root).select("brand_id", "adoption_likelihood", "willingness_to_pay_usd").toPandas())
+    values = both.drop(columns="brand_id").astype(float)
+    expected = values.corr(min_periods=2)
+    assert len(rows) == 64 and set(expected.columns) == {a for a, _ in rows}
+    for (a, b), row in rows.items():
+        assert row["n"] == (values[a].notna() & values[b].notna()).sum()
+        assert row["corr"] == rows[b, a]["corr"] == pytest.approx(expected.loc[a, b], abs=1e-9)
+        assert a != b or row["corr"] == 1.0
