@@ -146,8 +146,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
-    """The documents of the mix: those left out are gone, those taken twice stand there twice."""
-    mix = mix_sources(docs, weights, max_repeats).where("taken > 0")
-    mix = saved(mix.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies")), "mix")
-    joined = docs.alias("docs").join(mix.hint("merge").alias("mix"), F.col("docs.doc_id") == F.col("mix.doc_id"))
-    return joined.select(F.inline(F.array_repeat(F.struct("docs.*"), F.col("mix.copies"))))
+    """The documents of the mix: those left out are gone, those taken twice stand there twice.
+
+    Rows that share a ``doc_id`` are documents of their own: each stands there as
+    often as the mix takes one of them with its number of words.  Rows without a
+    ``doc_id`` are left out.
+    """
+    copies = F.when(F.col("size") > 0, F.col("taken") / F.nullif("size", F.lit(0))).otherwise(0).cast("int")
+    mix = mix_sources(docs, weights, max_repeats).select("doc_id", "size", copies.alias("copies"))
+    due = mix.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "copies"))).alias("due"))
+    due = saved(due.select(F.col("doc_id").alias("due_id"), F.col("due.copies").alias("copies")), "mix")
+    # Numbering sorts the documents as the join needs them, so they are shuffled and sorted once.
+    nth = F.row_number().over(W.partitionBy("id").orderBy("size"))
+    numbered = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), word_count(F.col("text")).alias("size"))
+    joined = numbered.withColumn("nth", nth).join(due.hint("merge"), F.col("id") == F.col("due_id"))
+    return joined.select(F.inline(F.array_repeat("doc", F.get("copies", F.col("nth") - 1))))

@@ -216,6 +216,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the least ``doc_id``."""
+    """``docs`` with one document of each near-duplicate group, the one with the least ``doc_id``.
+
+    Of rows that share both ``doc_id`` and text, one stays.
+    """
     groups = saved(group_near_duplicates(docs, percent).where("NOT kept").select("doc_id"), "near-duplicates")
-    return docs.join(groups.hint("merge"), "doc_id", "left_anti")
+    return docs.join(groups.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
