@@ -83,6 +83,28 @@ def test_silhouette_matches_numpy(spark):
     assert every["silhouette"] == pytest.approx(np.mean(s)) and every["anchors"] == len(x)
 
 
+def test_silhouette_of_many_points_with_text_ids(spark):
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(0, 1, (9000, 3)), 1) + 1000.0
+    labels = np.column_stack([rng.integers(0, 3, len(x)), (x[:, 0] > 1000.0).astype(int)])
+    points = spark.createDataFrame(
+        [(f"customer-{i}", lab, row) for i, (lab, row) in enumerate(zip(labels.tolist(), x.tolist()))],
+        "pid string, labels array<int>, x array<double>")
+    found = {r["lab"]: r["silhouette"] for r in neighbors.silhouettes(points).collect()}
+    d = np.zeros((len(x), len(x)))
+    for k in range(3):
+        d += (x[:, k, None] - x[None, :, k]) ** 2
+    np.sqrt(d, out=d)
+    for j, lab in enumerate(labels.T):
+        size = np.bincount(lab)
+        sums = d @ np.eye(len(size))[lab]
+        a = sums[np.arange(len(x)), lab] / (size[lab] - 1)
+        sums /= size
+        sums[np.arange(len(x)), lab] = np.inf
+        b = sums.min(1)
+        assert found[j] == pytest.approx(np.mean((b - a) / np.maximum(a, b)), abs=1e-9)
+
+
 def test_kmeans_assigns_nearest_centre(spark):
     rng = np.random.default_rng(2)
     x = np.vstack([rng.normal(c, 0.3, (25, 2)) for c in (0, 3, 6)])
