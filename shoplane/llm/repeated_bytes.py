@@ -4,8 +4,8 @@ A window is a fixed number of bytes.  The least hash of the short grams inside
 it is its key, so equal windows have equal keys, and neighbouring windows
 mostly share one.  Texts whose keys occur in one document only are settled.
 The others are cut into the stretches that have one key; shards gather the
-distinct stretches by key, and the suffix array of a shard with its common
-prefixes brings equal windows together and tells the first document of each.
+distinct stretches by key, and the suffix array of a shard, sorted as far as a
+window reaches, brings equal windows together and tells the first document of each.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoplane.llm.slices import contains, int_lists, list_values, sliced
-from shoplane.llm.suffix_array import common_prefixes, suffix_array
+from shoplane.llm.suffix_array import shared_beginnings
 from shoplane.llm.words import BASE, _INVERSE, mix, powers, text_blocks, text_bytes
 
 # Bytes of the grams whose least hash is a window's key.
@@ -155,16 +155,11 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 def earliest_documents(text: np.ndarray, size: np.ndarray, doc: np.ndarray, window: int) -> np.ndarray:
     """For every window of the stretches in ``text`` the least document of a stretch that has it."""
     windows = size - window + 1
-    place = _ranges(np.cumsum(size) - size, windows)
-    number = np.full(len(text), -1, np.int64)
-    number[place] = np.arange(len(place))
-    order = suffix_array(text)
-    node = np.cumsum(common_prefixes(text, order) < window)
-    windowed = number[order] >= 0
-    node, at = node[windowed], number[order[windowed]]
+    order, heads = shared_beginnings(text, _ranges(np.cumsum(size) - size, windows), window)
     earliest = np.repeat(doc, windows)
-    heads = np.flatnonzero(np.diff(node, prepend=-1))
-    earliest[at] = np.repeat(np.minimum.reduceat(earliest[at], heads), np.diff(np.append(heads, len(node))))
+    if len(order):
+        least = np.minimum.reduceat(earliest[order], heads)
+        earliest[order] = np.repeat(least, np.diff(np.append(heads, len(order))))
     return earliest
 
 

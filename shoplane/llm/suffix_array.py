@@ -111,6 +111,30 @@ def suffix_array(text: np.ndarray, symbols: int = 256) -> np.ndarray:
     return _induce(text, rising, leftmost[found], symbols)
 
 
+def shared_beginnings(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes at ``starts`` in the order of their first ``length`` bytes, without those alone with theirs.
+
+    Returns places in ``starts``, equal beginnings next to each other, and where each run of
+    equal ones begins.  All suffixes must be at least that long.  The order is refined a
+    few bytes at a time, and a suffix leaves as soon as no other begins like it.
+    """
+    padded = np.concatenate([text.astype(np.uint8), np.zeros(8, np.uint8)])
+    eight = np.ndarray((len(text) + 1,), ">u8", buffer=padded, strides=(1,)).astype(np.uint64)
+    order, group, heads, depth = np.arange(len(starts)), np.zeros(len(starts), np.uint64), np.zeros(0, np.int64), 0
+    while depth < length and len(order):
+        taken = min((64 - int(group[-1]).bit_length()) // 8, length - depth)
+        key = eight[starts[order] + depth] >> np.uint64(64 - 8 * taken)
+        if depth:
+            key |= group << np.uint64(8 * taken)
+        by = np.argsort(key)
+        order, key = order[by], key[by]
+        new = np.append(True, key[1:] != key[:-1])
+        shared = ~(new & np.append(new[1:], True))
+        order, new = order[shared], new[shared]
+        heads, group, depth = np.flatnonzero(new), np.cumsum(new).astype(np.uint64), depth + taken
+    return order, heads
+
+
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the one before it.
 

@@ -11,7 +11,7 @@ from shoplane.llm import near_duplicates, repeated_bytes, slices
 from shoplane.llm.components import connected_components
 from shoplane.llm.repeated_bytes import remove_repeated_bytes
 from shoplane.llm.repeated_passages import remove_repeated_passages
-from shoplane.llm.suffix_array import common_prefixes, suffix_array
+from shoplane.llm.suffix_array import common_prefixes, shared_beginnings, suffix_array
 from tests.llm.corpus import SCHEMA, documents
 
 
@@ -74,6 +74,18 @@ def test_suffix_array_and_common_prefixes():
                 assert shared == longest
 
 
+def test_shared_beginnings():
+    draw = np.random.default_rng(2)
+    for size, length, symbols in ((60, 3, 2), (400, 8, 2), (3000, 12, 2), (3000, 50, 1), (5000, 50, 256)):
+        text = np.tile(draw.integers(0, symbols, size // 3 + 1), 3)[:size].astype(np.uint8)
+        data, starts = text.tobytes(), np.arange(0, size - length + 1, 2)
+        order, heads = shared_beginnings(text, starts, length)
+        found = [[data[k : k + length] for k in starts[run]] for run in np.split(order, heads[1:])]
+        counts = Counter(data[k : k + length] for k in starts)
+        assert [(run[0], len(run)) for run in found if run] == sorted((w, n) for w, n in counts.items() if n > 1)
+        assert all(len(set(run)) <= 1 for run in found)
+
+
 def test_connected_components(spark):
     edges = [(1, 2), (3, 2), (9, 3), (9, 9), (20, 21), (21, 20)] + [(k, k + 1) for k in range(100, 110)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
