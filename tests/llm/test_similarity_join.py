@@ -79,3 +79,8 @@ def test_rows_without_shingles(spark):
     assert join_similar(spark.createDataFrame([], SCHEMA)).count() == 0
     blank = spark.createDataFrame([(1, None, None, None, ""), (2, " ", None, None, ""), (3, "", None, None, "")], SCHEMA)
     assert {tuple(r) for r in join_similar(blank).collect()} == {(1, 0, 1), (2, 0, 2), (3, 0, 3)}
+
+
+def test_tables_of_documents_are_not_broadcast(spark):
+    plan = join_similar(spark.createDataFrame(documents(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
