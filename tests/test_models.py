@@ -11,6 +11,7 @@ from shoplane.operators.history import normalize_history
 from shoplane.plans.history import customers
 from shoplane.session import fresh_dir
 from shoplane.sources import read_table
+from shoplane.sources.sinks import in_full_partitions
 
 
 def _points(spark, x, labels=None, ids=None):
@@ -244,3 +245,9 @@ def test_neighbours_of_few_or_no_rows(spark):
     assert neighbors.knn_probability(asked, refs, 5).count() == 2
     assert neighbors.knn_probability(asked, refs.limit(0), 5).count() == 0
     assert neighbors.knn_probability(asked.limit(0), refs, 5).count() == 0
+
+
+def test_fits_read_no_more_partitions_than_the_points_fill(spark):
+    rows = spark.range(100).selectExpr("CAST(id AS string) AS pid", "array(CAST(id AS double)) AS x").repartition(7)
+    assert clustering.as_vectors(rows).rdd.getNumPartitions() == 1
+    assert in_full_partitions(rows, 30).rdd.getNumPartitions() == 4
