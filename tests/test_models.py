@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplane.operators import cells, clustering, explain, intent_model, metrics, neighbors, regression
+from shoplane.operators import cells, classification, clustering, explain, intent_model, metrics, neighbors, regression
 from shoplane.operators.history import normalize_history
 from shoplane.plans.history import customers
 from shoplane.session import fresh_dir
@@ -251,3 +251,16 @@ def test_fits_read_no_more_partitions_than_the_points_fill(spark):
     rows = spark.range(100).selectExpr("CAST(id AS string) AS pid", "array(CAST(id AS double)) AS x").repartition(7)
     assert clustering.as_vectors(rows).rdd.getNumPartitions() == 1
     assert in_full_partitions(rows, 30).rdd.getNumPartitions() == 4
+
+
+def test_boosting_reads_stored_rows_in_full_partitions(spark, small_root, monkeypatch):
+    seen, fit = [], intent_model.GBTClassifier.fit
+    monkeypatch.setattr(intent_model.GBTClassifier, "fit", lambda self, rows: seen.append(rows) or fit(self, rows))
+    monkeypatch.setitem(classification.BOOSTED_SETTINGS, "maxIter", 2)
+    rows = spark.range(40).selectExpr("array(CAST(id AS double)) AS features", "CAST(id % 2 AS int) AS label").repartition(7)
+    classification.fit_tree_model("boosted_trees", rows)
+    intent_model.train(normalize_history(customers(spark, small_root)), "test", {"maxIter": 2, "maxDepth": 2})
+    for rows in seen:
+        assert rows.rdd.getNumPartitions() == 1
+        assert all("boosting-rows" in path for path in rows.inputFiles())
+    assert len(seen) == 2
