@@ -215,34 +215,43 @@ def _first_documents(window: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _removed(found: Stretches, doc: np.ndarray, total: int, replies: tuple[np.ndarray, ...], window: int) -> np.ndarray:
+    """Whether each of ``total`` bytes goes, by the (mark, offset, first document) replies in order."""
+    mark, offset, first = replies
+    low, high = np.searchsorted(mark, found.mark), np.searchsorted(mark, found.mark, "right")
+    n = high - low
+    run_at = _ranges(low, n)
+    of = np.repeat(np.arange(len(n)), n)
+    start = found.start[of] + offset[run_at]
+    last = np.append(start[1:], 0)
+    closing = np.append(of[1:] != of[:-1], True)[: len(of)]
+    end = np.where(closing, found.end[of], last[: len(of)] + window - 1)
+    gone = first[run_at] < doc[found.text[of]]
+    change = np.zeros(total + 1, np.int32)
+    np.add.at(change, start[gone], 1)
+    np.add.at(change, end[gone], -1)
+    return np.cumsum(change[:-1]) > 0
+
+
 def _remove(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The texts of a slice without their repeated bytes, worked out a few texts at a time to save memory."""
+
     def run(rows: pa.Table, replies: pa.Table) -> pa.Table:
         data, offsets = text_bytes(rows["text"].combine_chunks())
-        found = find_stretches(data, offsets, window)
         doc = rows["doc_id"].to_numpy()
         mark, first = list_values(replies["marks"]), list_values(replies["firsts"], np.int64)
-        offset = list_values(replies["offsets"], np.int32).astype(np.int64)
+        offset = list_values(replies["offsets"], np.int32)
         by = np.lexsort((offset, mark))
-        mark, offset, first = mark[by], offset[by], first[by]
-        low, high = np.searchsorted(mark, found.mark), np.searchsorted(mark, found.mark, "right")
-        n = high - low
-        run_at = _ranges(low, n)
-        of = np.repeat(np.arange(len(n)), n)
-        start = found.start[of] + offset[run_at]
-        last = np.append(start[1:], 0)
-        closing = np.append(of[1:] != of[:-1], True)[: len(of)]
-        end = np.where(closing, found.end[of], last[: len(of)] + window - 1)
-        gone = first[run_at] < doc[found.text[of]]
-        change = np.zeros(len(data) + 1, np.int32)
-        np.add.at(change, start[gone], 1)
-        np.add.at(change, end[gone], -1)
-        removed = np.cumsum(change[:-1]) > 0
+        ordered = mark[by], offset[by], first[by]
         sizes, spans, kept = [], [], []
-        for i, j in zip(offsets[:-1], offsets[1:]):
-            own = removed[i:j]
-            sizes.append(int(own.sum()))
-            spans.append(int(np.count_nonzero(own[1:] & ~own[:-1]) + own[:1].sum()))
-            kept.append(data[i:j][~own].tobytes())
+        for low, high in text_blocks(offsets):
+            part, ends = data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+            removed = _removed(find_stretches(part, ends, window), doc[low:high], len(part), ordered, window)
+            for i, j in zip(ends[:-1], ends[1:]):
+                own = removed[i:j]
+                sizes.append(int(own.sum()))
+                spans.append(int(np.count_nonzero(own[1:] & ~own[:-1]) + own[:1].sum()))
+                kept.append(part[i:j][~own].tobytes())
         return pa.table(
             {
                 "doc_id": rows["doc_id"],

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplane.llm import near_duplicates, repeated_bytes, slices
@@ -115,3 +117,16 @@ def test_near_duplicates(spark, monkeypatch, piece):
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) and r["kept"] == (group[r["doc_id"]] == r["doc_id"]) for r in found)
     kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA), percent=85)
     assert {r["doc_id"] for r in kept.collect()} == set(group.values())
+
+
+def test_repeated_bytes_leave_a_slice_in_little_memory():
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(97, 123, 20_000, np.uint8).tobytes().decode() for _ in range(400)]
+    rows = pa.table({"doc_id": pa.array(range(400), pa.int64()), "text": texts})
+    replies = pa.table({"marks": [[0]], "offsets": pa.array([[0]], pa.list_(pa.int32())), "firsts": [[0]]})
+    tracemalloc.start()
+    found = repeated_bytes._remove(50)(rows, replies)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["n_removed"].to_pylist() == [0] * 400
+    assert most < 15 * sum(map(len, texts))
